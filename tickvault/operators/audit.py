@@ -16,7 +16,10 @@ from . import rules as R
 from .cleaning import DAY_KEY
 
 CALENDAR_FLAGS = ["is_weekend", "is_us_holiday", "is_expected_data", "day_of_week"]
-ALL_HOURS = F.sequence(F.lit(0), F.lit(23))
+
+
+def all_hours() -> Column:
+    return F.sequence(F.lit(0), F.lit(23))
 
 
 def _in_day() -> Column:
@@ -27,7 +30,7 @@ def _in_day() -> Column:
 def missing_from_mask(mask: Column) -> Column:
     """Ascending hours 0..23 whose bit is not set in ``mask`` (null mask: all 24)."""
     m = F.coalesce(mask, F.lit(0).cast("long"))
-    return F.filter(ALL_HOURS, lambda h: F.call_function("shiftright", m, h).bitwiseAND(F.lit(1)) == 0)
+    return F.filter(all_hours(), lambda h: F.call_function("shiftright", m, h).bitwiseAND(F.lit(1)) == 0)
 
 
 def hour_mask() -> Column:
@@ -106,7 +109,7 @@ def audited_days(
         *[c for c in days.columns if c not in ("rows", "missing_hours", "dup_ts_count", "dropped_dupes")],
         "filed",
         F.coalesce(F.col("rows"), F.lit(0).cast("long")).alias("rows"),
-        F.coalesce(F.col("missing_hours"), ALL_HOURS).alias("missing_hours"),
+        F.coalesce(F.col("missing_hours"), all_hours()).alias("missing_hours"),
         F.coalesce(F.col("dup_ts_count"), F.lit(0).cast("long")).alias("dup_ts_count"),
         F.coalesce(F.col("dropped_dupes"), F.lit(0).cast("long")).alias("dropped_dupes"),
     )
