@@ -7,7 +7,8 @@ a symbol's history (or a hot day) are computed the way a range shuffle allows:
 1. Range-partition on (group, order) and sort within partitions. Spark samples
    the keys, so a hot group is split over many partitions, in order.
 2. In each partition, number the rows of each group from 0 (one Arrow pass).
-3. Checkpoint, so both later reads see the same partitions.
+3. Write the numbered rows, with their partition id, as a table in the shared
+   work folder: one pass, a cut lineage, and both later reads see the same rows.
 4. A group that began in earlier partitions carries in their row counts. Only
    the first group of a partition can carry in, so the carry table has at most
    one row per partition: a proven bound that is safe to broadcast.
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import shared_root
+from ..session import new_work_dir
 from ..workers import ship_with_job
 
 ship_with_job(__name__)
@@ -83,10 +84,9 @@ def number_rows(
     """``df`` plus ``out_col``: the 0-based rank of each row in its group by ``order``.
 
     ``order`` must make rows unique within a group, so the numbering is
-    deterministic. The result is range-partitioned and sorted by (group, order).
+    deterministic.
     """
     spark = df.sparkSession
-    shared_root(spark)
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(c) for c in group_cols] + list(order)
@@ -95,7 +95,9 @@ def number_rows(
         ranged.schema.fields
         + [T.StructField("_local", T.LongType(), False), T.StructField("_part", T.IntegerType(), False)]
     )
-    local = ranged.mapInArrow(_local_numbering(group_cols), schema).checkpoint(eager=True)
+    staged = new_work_dir(spark, "numbering")
+    ranged.mapInArrow(_local_numbering(group_cols), schema).write.parquet(staged)
+    local = spark.read.schema(schema).parquet(staged)
     counts = local.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = (

@@ -8,7 +8,6 @@ cluster a missing setting is an error rather than a silent machine-local path.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -33,11 +32,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder below the shared root for one run of one job."""
-    path = f"{shared_root(spark)}/tickvault-work/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, unique (not yet existing) folder below the shared root for one run of one job."""
+    return f"{shared_root(spark)}/tickvault-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(data_dir: str, name: str) -> str:
