@@ -91,13 +91,21 @@ def audited_days(
     entries: list[R.Entry],
     cfg: AuditConfig = DEFAULT_CONFIG,
     fill_gaps: bool = True,
+    days: DataFrame | None = None,
+    missing_hours: DataFrame | None = None,
 ) -> DataFrame:
     """Day rows with calendar flags and ``issues``, the ordered array of fired issues.
 
     With ``fill_gaps`` every absent day between a symbol's first and last filed
-    day is added with 0 rows and all 24 hours missing.
+    day is added with 0 rows and all 24 hours missing. ``days`` (symbol, date)
+    names the audited days instead. ``missing_hours`` (symbol, date,
+    missing_hours) replaces the hours inferred from the ticks.
     """
-    if fill_gaps:
+    if missing_hours is not None:
+        metrics = metrics.drop("missing_hours").join(missing_hours, ["symbol", "date"], "full_outer")
+    if days is not None:
+        days = days.join(metrics, ["symbol", "date"], "left")
+    elif fill_gaps:
         days = symbol_day_range(metrics.select("symbol", "date")).join(metrics, ["symbol", "date"], "left")
     else:
         days = metrics

@@ -46,9 +46,6 @@ def audit(
     if arrival_order and any(e.issue == "unsorted_timestamps" for e in entries):
         breaks = arrival_breaks(clean).withColumnRenamed("file_date", "date")
         metrics = metrics.join(breaks, ["symbol", "date"], "left")
-    if missing_hours is not None:
-        metrics = metrics.drop("missing_hours").join(
-            missing_hours.select("symbol", "date", "missing_hours"), ["symbol", "date"], "left"
-        )
     calendar = audit_calendar(spark, daily)
-    return A.audited_days(metrics, calendar, entries, cfg, fill_gaps=fill_gaps)
+    hours = None if missing_hours is None else missing_hours.select("symbol", "date", "missing_hours")
+    return A.audited_days(metrics, calendar, entries, cfg, fill_gaps=fill_gaps, missing_hours=hours)
