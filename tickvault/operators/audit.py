@@ -33,9 +33,14 @@ def missing_from_mask(mask: Column) -> Column:
     return F.filter(all_hours(), lambda h: F.call_function("shiftright", m, h).bitwiseAND(F.lit(1)) == 0)
 
 
+def hour_bit() -> Column:
+    """One bit for the UTC hour of a non-null tick inside its filed day, else null."""
+    return F.when(_in_day(), F.call_function("shiftleft", F.lit(1).cast("long"), utc.utc_hour("timestamp_utc")))
+
+
 def hour_mask() -> Column:
     """Aggregate: one bit per UTC hour that has a non-null tick inside the filed day."""
-    return F.bit_or(F.when(_in_day(), F.call_function("shiftleft", F.lit(1).cast("long"), utc.utc_hour("timestamp_utc"))))
+    return F.bit_or(hour_bit())
 
 
 def day_metrics(
@@ -43,24 +48,32 @@ def day_metrics(
 ) -> DataFrame:
     """Per (symbol, date): counts, time range, missing hours and the rules' metrics.
 
-    ``clean`` is ``dedup_with_copies`` output. Distinct timestamps are counted
-    by a second aggregate keyed by (day, timestamp), also combined map-side.
+    ``clean`` is ``dedup_with_copies`` output. Two aggregates in a row: first per
+    (day, timestamp), which also counts distinct timestamps (a null timestamp is
+    one value), then per day. Both combine map-side, so a day or a timestamp
+    holding many rows never lands whole in one task. Rule metrics are counts,
+    summed at the second level.
     """
-    aggs: dict[str, Column] = {
-        "rows": F.count(F.lit(1)),
-        "raw_rows": F.sum("_copies"),
-        "min_ts": F.min("timestamp_utc"),
-        "max_ts": F.max("timestamp_utc"),
-        "hour_mask": hour_mask(),
-    }
+    metrics: dict[str, Column] = {}
     for e in entries or []:
         for name, make in e.metrics.items():
-            aggs.setdefault(name, make(cfg))
-    per_day = clean.groupBy(*DAY_KEY).agg(*[v.alias(k) for k, v in aggs.items()])
-    distinct_ts = (
-        clean.select(*DAY_KEY, "timestamp_utc").distinct().groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("n_ts"))
+            metrics.setdefault(name, make(cfg))
+    per_ts = clean.groupBy(*DAY_KEY, "timestamp_utc").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("_copies").alias("_raw"),
+        F.max(hour_bit()).alias("_bit"),
+        *[m.alias(k) for k, m in metrics.items()],
+    )
+    per_day = per_ts.groupBy(*DAY_KEY).agg(
+        F.sum("_n").alias("rows"),
+        F.sum("_raw").alias("raw_rows"),
+        F.min("timestamp_utc").alias("min_ts"),
+        F.max("timestamp_utc").alias("max_ts"),
+        F.count(F.lit(1)).alias("n_ts"),
+        F.bit_or("_bit").alias("hour_mask"),
+        *[F.sum(k).alias(k) for k in metrics],
     )
-    return per_day.join(distinct_ts, DAY_KEY).select(
+    return per_day.select(
         "symbol",
         F.col("file_date").alias("date"),
         "rows",
@@ -69,7 +82,7 @@ def day_metrics(
         missing_from_mask(F.col("hour_mask")).alias("missing_hours"),
         (F.col("rows") - F.col("n_ts")).alias("dup_ts_count"),
         (F.col("raw_rows") - F.col("rows")).alias("dropped_dupes"),
-        *[k for k in aggs if k not in ("rows", "raw_rows", "min_ts", "max_ts", "hour_mask")],
+        *metrics.keys(),
     )
 
 

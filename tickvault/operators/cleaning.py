@@ -24,17 +24,11 @@ def dedup_with_copies(daily: DataFrame) -> DataFrame:
         nan_as_null(c).alias(f"_k_{c}") for c in _PRICE_VOL
     ]
     grouped = daily.groupBy(*keys).agg(
-        F.min(F.struct("seq", *_PRICE_VOL)).alias("_first"),
+        F.min("seq").alias("seq"),
+        *[F.min_by(c, "seq").alias(c) for c in _PRICE_VOL],
         F.count(F.lit(1)).alias("_copies"),
     )
-    return grouped.select(
-        "symbol",
-        "file_date",
-        F.col("_first.seq").alias("seq"),
-        "timestamp_utc",
-        *[F.col(f"_first.{c}").alias(c) for c in _PRICE_VOL],
-        "_copies",
-    )
+    return grouped.select("symbol", "file_date", "seq", "timestamp_utc", *_PRICE_VOL, "_copies")
 
 
 def dedup_ticks(daily: DataFrame) -> DataFrame:

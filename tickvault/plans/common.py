@@ -10,7 +10,7 @@ from ..operators import calendar as C
 from ..operators import rules as R
 from ..operators.arrival import arrival_breaks
 from ..operators.cleaning import dedup_with_copies
-from ..session import load
+from ..session import load, new_work_dir
 from ..sources.dailies import read_dailies
 
 
@@ -46,6 +46,13 @@ def audit(
     if arrival_order and any(e.issue == "unsorted_timestamps" for e in entries):
         breaks = arrival_breaks(clean).withColumnRenamed("file_date", "date")
         metrics = metrics.join(breaks, ["symbol", "date"], "left")
-    calendar = audit_calendar(spark, daily)
+    # The day-level table is small: write it once so the ticks are read once,
+    # and take the calendar bounds from it rather than from another tick scan.
+    staged = new_work_dir(spark, "day-metrics")
+    metrics.write.parquet(staged)
+    metrics = spark.read.parquet(staged)
+    first, last = C.filed_bounds(metrics.withColumnRenamed("date", "file_date"))
+    lo, hi = C.widen_range(CALENDAR_START, CALENDAR_END, first, last)
+    calendar = C.trading_calendar(spark, lo, hi)
     hours = None if missing_hours is None else missing_hours.select("symbol", "date", "missing_hours")
     return A.audited_days(metrics, calendar, entries, cfg, fill_gaps=fill_gaps, missing_hours=hours)

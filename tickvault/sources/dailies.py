@@ -22,17 +22,10 @@ def filed_day(symbol: Column, file_name: Column) -> Column:
     The name must be exactly the symbol, ``_``, a valid ``YYYY-MM-DD`` date and
     the suffix: case-sensitive, with nothing before, after or in between.
     """
-    prefix = F.concat(symbol, F.lit("_"))
-    plen = F.length(prefix)
-    middle = F.substring(file_name, plen + 1, 10)
-    well_formed = (
-        file_name.startswith(prefix)
-        & file_name.endswith(F.lit(DAILY_SUFFIX))
-        & (F.length(file_name) == plen + 10 + len(DAILY_SUFFIX))
-        & middle.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    )
-    parsed = F.try_to_date(middle, "yyyy-MM-dd")
-    return F.when(well_formed & (parsed.cast("string") == middle), parsed)
+    middle = F.substring(file_name, F.length(symbol) + 2, 10)
+    exact = file_name == F.concat(symbol, F.lit("_"), middle, F.lit(DAILY_SUFFIX))
+    shaped = middle.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    return F.when(exact & shaped, middle.try_cast("date"))
 
 
 def read_dailies(quote_ticks: DataFrame) -> DataFrame:
