@@ -33,7 +33,7 @@ def per_second_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_by_day(df: DataFrame, out_dir: str, schema: str) -> DataFrame:
     """Write rows partitioned by symbol and UTC day of ``ts_second``; read them back."""
-    write_partitioned(df.withColumn("day", utc.utc_date("ts_second")), out_dir, ["symbol", "day"])
+    write_partitioned(df.withColumn("day", utc.utc_date("ts_second")), out_dir, ["symbol", "day"], ["ts_second"])
     return df.sparkSession.read.schema(schema).parquet(out_dir).drop("day")
 
 

@@ -53,7 +53,10 @@ def store_days(clean: DataFrame, out_dir: str) -> DataFrame:
     spark = clean.sparkSession
     numbered = number_rows(clean, ["symbol", "file_date"], time_order(), "position")
     write_partitioned(
-        numbered.select("symbol", "file_date", "position", *H.TICK_VALUES), out_dir, ["symbol", "file_date"]
+        numbered.select("symbol", "file_date", "position", *H.TICK_VALUES),
+        out_dir,
+        ["symbol", "file_date"],
+        ["position"],
     )
     stored = spark.read.schema(DAY_FILE_SCHEMA).parquet(out_dir)
     return stored.select("symbol", "file_date", "position", *H.TICK_VALUES)
@@ -69,7 +72,7 @@ def write_combined(combined: DataFrame, out_dir: str) -> DataFrame:
     """Write one combined dataset per symbol, named by its first and last day."""
     spark = combined.sparkSession
     named = combined.withColumn("dataset", H.combined_dataset_name(F.col("symbol"), F.col("first_day"), F.col("last_day")))
-    write_partitioned(named, out_dir, ["dataset"])
+    write_partitioned(named, out_dir, ["dataset"], ["position"])
     return spark.read.parquet(out_dir).drop("dataset")
 
 
@@ -94,7 +97,7 @@ def split_history(spark: SparkSession, data_dir: str) -> DataFrame:
     if n_rejected:
         warnings.warn(f"split: {n_rejected} rows with a null timestamp rejected", stacklevel=2)
     out_dir = new_work_dir(spark, "split")
-    write_partitioned(accepted, out_dir, ["symbol", "file_date"])
+    write_partitioned(accepted, out_dir, ["symbol", "file_date"], ["position"])
     stored = spark.read.schema(DAY_FILE_SCHEMA).parquet(out_dir)
     expected = history.where(F.col("timestamp_ns").isNotNull()).count()
     reconcile("split", expected, stored.count())
@@ -124,7 +127,8 @@ def splice_history(
     cutoff_ns = int(dt.datetime.fromisoformat(gap_day).replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000_000
     spliced = H.splice(history, gap, extension, cutoff_ns)
     out_dir = new_work_dir(spark, "splice")
-    spliced.write.parquet(out_dir)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spliced.repartitionByRange(n, "symbol", "position").sortWithinPartitions("symbol", "position").write.parquet(out_dir)
     stored = spark.read.parquet(out_dir)
     counts = stored.groupBy("piece").count().collect()
     by_piece = {r["piece"]: r["count"] for r in counts}

@@ -25,12 +25,22 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, partition_cols: list[str], order_cols: list[str] | None = None
+) -> None:
     """Write ``df`` under ``path``, replacing only the partitions it holds rows for.
 
+    With ``order_cols`` the rows are first range-partitioned on (partition
+    columns, order columns): each task writes a contiguous run of partitions, so
+    a partition gets a few files rather than one per task, and a hot partition is
+    still split over several tasks because the order columns break its range.
     Timestamps are stored as TIMESTAMP_MICROS, the precision of the data.
     """
     spark = df.sparkSession
+    if order_cols:
+        keys = [*partition_cols, *order_cols]
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     with session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
         (
             df.write.mode("overwrite")

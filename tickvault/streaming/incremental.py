@@ -87,7 +87,8 @@ def latest(versions: DataFrame, keys: list[str]) -> DataFrame:
 def _append_daily(batch: DataFrame, raw_dir: str, batch_id: int) -> DataFrame:
     """Append a batch's daily rows to the day-partitioned raw log; return them."""
     daily = read_dailies(batch)
-    write_partitioned(daily.withColumn("batch", F.lit(batch_id).cast("long")), raw_dir, ["symbol", "file_date", "batch"])
+    logged = daily.withColumn("batch", F.lit(batch_id).cast("long"))
+    write_partitioned(logged, raw_dir, ["symbol", "file_date", "batch"], ["seq"])
     return daily
 
 
@@ -152,7 +153,7 @@ def _append_by_ts_day(batch: DataFrame, raw_dir: str, batch_id: int) -> DataFram
     """Append a batch's daily rows with a timestamp to a log partitioned by UTC day of time."""
     daily = read_dailies(batch).where(F.col("timestamp_utc").isNotNull())
     logged = daily.withColumn("ts_day", utc.utc_date("timestamp_utc")).withColumn("batch", F.lit(batch_id).cast("long"))
-    write_partitioned(logged, raw_dir, ["symbol", "ts_day", "batch"])
+    write_partitioned(logged, raw_dir, ["symbol", "ts_day", "batch"], ["timestamp_utc", "file_date", "seq"])
     return logged
 
 
