@@ -38,7 +38,7 @@ def parse_bool_text(c: str | Column) -> Column:
 def parse_count_text(c: str | Column) -> Column:
     """A plain decimal integer, else null (``n/a``, ``12e3x``, blanks)."""
     v = _col(c)
-    return F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast("long"))
+    return F.when(v.rlike(r"^-?[0-9]+$"), v.try_cast("long"))
 
 
 def parse_int_list_text(c: str | Column) -> Column:

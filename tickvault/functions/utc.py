@@ -19,6 +19,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def floor_div(c: Column, n: int) -> Column:
+    """Exact floor division of a long column by a positive constant.
+
+    ``/`` divides as double, which loses digits beyond 2^53 (nanosecond epochs are
+    about 1.7e18), so the exact multiple is divided as a decimal.
+    """
+    exact = c - F.pmod(c, F.lit(n))
+    return (exact.cast("decimal(38,0)") / F.lit(n).cast("decimal(38,0)")).cast("long")
+
+
 def micros(ts: str | Column) -> Column:
     return F.unix_micros(_col(ts))
 
@@ -29,13 +39,12 @@ def micros_of_day(ts: str | Column) -> Column:
 
 def utc_date(ts: str | Column) -> Column:
     """UTC calendar day of a timestamp."""
-    us = micros(ts)
-    return F.date_from_unix_date(((us - F.pmod(us, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(floor_div(micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(ts: str | Column) -> Column:
     """UTC hour 0..23 of a timestamp."""
-    return (micros_of_day(ts) / F.lit(MICROS_PER_HOUR)).cast("int")
+    return floor_div(micros_of_day(ts), MICROS_PER_HOUR).cast("int")
 
 
 def day_start(d: str | Column) -> Column:
@@ -66,8 +75,8 @@ def iso_text(ts: str | Column) -> Column:
     """
     us = micros(ts)
     tod = F.pmod(us, F.lit(MICROS_PER_DAY))
-    day = F.date_from_unix_date(((us - tod) / F.lit(MICROS_PER_DAY)).cast("int")).cast("string")
-    secs = (tod / F.lit(MICROS_PER_SECOND)).cast("long")
+    day = F.date_from_unix_date(floor_div(us, MICROS_PER_DAY).cast("int")).cast("string")
+    secs = floor_div(tod, MICROS_PER_SECOND)
     frac = F.pmod(tod, F.lit(MICROS_PER_SECOND))
     hh = (secs / 3600).cast("long")
     mm = (F.pmod(secs, F.lit(3600)) / 60).cast("long")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.utc import floor_div
 from .cleaning import DAY_KEY
 
 DEFAULT_CHUNK_SEQS = 1 << 20
@@ -21,7 +22,7 @@ def arrival_breaks(clean: DataFrame, chunk_seqs: int = DEFAULT_CHUNK_SEQS) -> Da
     """Per (symbol, file_date): ``n_unsorted``, the order breaks plus null timestamps."""
     seq = F.col("seq")
     chunked = clean.select(
-        *DAY_KEY, "seq", "timestamp_utc", ((seq - F.pmod(seq, F.lit(chunk_seqs))) / chunk_seqs).cast("long").alias("_chunk")
+        *DAY_KEY, "seq", "timestamp_utc", floor_div(seq, chunk_seqs).alias("_chunk")
     )
     in_chunk = Window.partitionBy(*DAY_KEY, "_chunk").orderBy("seq")
     prev = F.lag("timestamp_utc").over(in_chunk)

@@ -238,3 +238,116 @@ READ_DAILIES_SQL = (
 SELECT symbol, file_date, seq, ts AS timestamp_utc, bid, ask, bid_volume, ask_volume FROM daily
 """
 )
+
+
+def _report_of(issue: str) -> str:
+    return (
+        "SELECT symbol, date, issue, detail, severity FROM ("
+        + REPORT_SQL
+        + f") r WHERE issue = '{issue}'"
+    )
+
+
+# One statement per rule: the report rows of that rule.
+CHECK_SQL = {
+    name: _report_of(name)
+    for name in [
+        "empty_expected_day",
+        "missing_hours",
+        "ts_out_of_day",
+        "timestamps_outside_day",
+        "high_dup_ts_count",
+        "bad_values",
+        "bid_gt_ask",
+        "bad_volume_values",
+        "negative_volume",
+        "spread_too_large",
+        "spread_elevated",
+        "price_out_of_bounds",
+    ]
+}
+
+# Arrival order: a day fires when a timestamp is null or earlier than the previous row's by seq.
+UNSORTED_ARRIVAL_SQL = (
+    "WITH "
+    + _DAILY_CTE
+    + ","
+    + _CLEAN_CTE
+    + """,
+ordered AS (
+  SELECT symbol, file_date, ts, lag(ts) OVER (PARTITION BY symbol, file_date ORDER BY seq) AS prev FROM clean)
+SELECT symbol, file_date AS date, 'unsorted_timestamps' AS issue,
+       'timestamp_utc is not non-decreasing' AS detail, 'error' AS severity
+FROM ordered GROUP BY symbol, file_date
+HAVING sum(CASE WHEN ts IS NULL OR prev > ts THEN 1 ELSE 0 END) > 0
+"""
+)
+
+# Per filed day, the hours with no tick inside the day.
+MISSING_HOURS_SQL = (
+    "WITH "
+    + _DAILY_CTE
+    + """
+SELECT symbol, file_date AS date,
+  list_filter(range(24), lambda h: NOT list_contains(
+    coalesce(list(DISTINCT CASE WHEN epoch_us(ts) >= epoch_us(CAST(file_date AS TIMESTAMP))
+                       AND epoch_us(ts) < epoch_us(CAST(file_date AS TIMESTAMP)) + 86400000000
+                  THEN (epoch_us(ts) - epoch_us(CAST(file_date AS TIMESTAMP))) // 3600000000 END), []), h)
+  )::INTEGER[] AS missing_hours
+FROM daily GROUP BY ALL
+"""
+)
+
+_STATUS = """CASE WHEN list_bool_or(list_transform(issues, lambda x: x.severity = 'error')) THEN 'error'
+            WHEN len(issues) > 0 THEN 'warn' ELSE 'ok' END"""
+
+DAY_STATUS_SQL = (
+    AUDITED_DAYS_CTE
+    + f"""
+SELECT symbol, date, {_STATUS} AS status, list_transform(issues, lambda x: x.issue) AS warnings FROM fired
+"""
+)
+
+INGEST_SUMMARY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS n_days,
+       CAST(count(*) FILTER (WHERE status = 'ok') AS BIGINT) AS n_ok,
+       CAST(count(*) FILTER (WHERE status = 'warn') AS BIGINT) AS n_warn,
+       CAST(count(*) FILTER (WHERE status = 'error') AS BIGINT) AS n_error,
+       CAST(sum(rows) AS BIGINT) AS total_ticks
+FROM ({MANIFEST_SQL}) m
+"""
+
+SYMBOL_SUMMARY_SQL = f"""
+SELECT symbol, min(date) AS first_date, max(date) AS last_date, CAST(count(*) AS BIGINT) AS n_days,
+       CAST(count(*) FILTER (WHERE status = 'ok') AS BIGINT) AS n_ok,
+       CAST(count(*) FILTER (WHERE status = 'warn') AS BIGINT) AS n_warn,
+       CAST(count(*) FILTER (WHERE status = 'error') AS BIGINT) AS n_error,
+       CAST(sum(rows) AS BIGINT) AS total_ticks
+FROM ({MANIFEST_SQL}) m GROUP BY symbol
+"""
+
+ISSUE_TOTALS_SQL = f"""
+SELECT issue, severity, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT (symbol, date)) AS BIGINT) AS n_days
+FROM ({REPORT_SQL}) r GROUP BY issue, severity
+"""
+
+DAYS_NEEDING_ATTENTION_SQL = f"""
+SELECT symbol, date, rows, missing_hours, status, warnings FROM ({MANIFEST_SQL}) m WHERE status <> 'ok'
+"""
+
+MANIFEST_OVERVIEW_SQL = f"""
+SELECT symbol, date, rows, missing_hours, dup_ts_count, is_weekend, is_us_holiday, status FROM ({MANIFEST_SQL}) m
+"""
+
+DEDUP_REPORT_SQL = f"""
+SELECT symbol, date, issue, arg_max(detail, position) AS detail, arg_max(severity, position) AS severity
+FROM ({REPORT_SQL}) r GROUP BY symbol, date, issue
+"""
+
+TICK_SPREAD_SQL = (
+    "WITH "
+    + _DAILY_CTE
+    + """
+SELECT symbol, file_date, seq, ask - bid AS spread FROM daily
+"""
+)

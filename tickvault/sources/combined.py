@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.utc import utc_date
+from ..functions.utc import floor_div, utc_date
 
 
 def ns_to_timestamp(ns: str) -> F.Column:
     """Nanoseconds since 1970 UTC, truncated down to whole microseconds."""
-    c = F.col(ns)
-    return F.timestamp_micros(((c - F.pmod(c, F.lit(1000))) / 1000).cast("long"))
+    return F.timestamp_micros(floor_div(F.col(ns), 1000))
 
 
 def read_combined(history: DataFrame) -> DataFrame:
