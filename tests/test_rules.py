@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
 
 from tickvault.operators import audit as A
 from tickvault.plans import common

@@ -87,9 +87,12 @@ def day_metrics(
 
 
 def attach_calendar(days: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the calendar flags of each day; null for a date off the calendar."""
+    """Add the calendar flags of each day; null for a date off the calendar.
+
+    Pass the calendar through ``calendar.for_join`` to broadcast it.
+    """
     cal = calendar.select("date", *CALENDAR_FLAGS)
-    return days.join(F.broadcast(cal), "date", "left")
+    return days.join(cal, "date", "left")
 
 
 def symbol_day_range(filed_days: DataFrame) -> DataFrame:

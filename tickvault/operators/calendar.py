@@ -37,17 +37,17 @@ FLOATING_HOLIDAYS = [
 SPOT_HOLIDAYS = ["2020-01-01", "2021-07-05", "2023-01-02", "2024-12-25", "2025-11-27"]
 
 
-def _as_date(d) -> dt.date:
+def as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
 def widen_range(start, end, filed_first=None, filed_last=None) -> tuple[dt.date, dt.date]:
     """The requested range widened so that every filed day lies inside it."""
-    lo, hi = _as_date(start), _as_date(end)
+    lo, hi = as_date(start), as_date(end)
     if filed_first is not None:
-        lo = min(lo, _as_date(filed_first))
+        lo = min(lo, as_date(filed_first))
     if filed_last is not None:
-        hi = max(hi, _as_date(filed_last))
+        hi = max(hi, as_date(filed_last))
     return lo, hi
 
 
@@ -62,7 +62,7 @@ def date_spine(spark: SparkSession, start, end) -> DataFrame:
 
     A range whose end is before its start gives no rows.
     """
-    lo, hi = _as_date(start), _as_date(end)
+    lo, hi = as_date(start), as_date(end)
     if hi < lo:
         return spark.range(0).select(F.lit(None).cast("date").alias("date"), F.lit(0).cast("long").alias("pos"))
     n_days = (hi - lo).days + 1
@@ -101,7 +101,7 @@ def us_holidays(spark: SparkSession, start, end) -> DataFrame:
     Rules are generated for every year from the start year to one year past the
     end year (a 1 January on a Saturday is observed on 31 December before it).
     """
-    lo, hi = _as_date(start), _as_date(end)
+    lo, hi = as_date(start), as_date(end)
     if hi < lo:
         return spark.range(0).select(F.lit(None).cast("date").alias("date"), F.lit("").alias("holiday_name"))
     years = spark.range(lo.year, hi.year + 2).select(F.col("id").cast("int").alias("year"))
@@ -214,6 +214,7 @@ def calendar_checks(calendar: DataFrame, spot_dates: list[str] = SPOT_HOLIDAYS)
     return rows.orderBy(rank)
 
 
-def broadcastable_calendar(calendar: DataFrame, n_days: int) -> DataFrame:
-    """Broadcast the calendar only when its day count is within the bound."""
+def for_join(calendar: DataFrame, start, end) -> DataFrame:
+    """The calendar marked for broadcast when its range, one row per day, is within the bound."""
+    n_days = (as_date(end) - as_date(start)).days + 1
     return F.broadcast(calendar) if n_days <= MAX_BROADCAST_CALENDAR_DAYS else calendar

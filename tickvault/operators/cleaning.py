@@ -47,10 +47,6 @@ def sort_ticks(clean: DataFrame) -> DataFrame:
     return out.select("symbol", "file_date", "position", "seq", "timestamp_utc", *_PRICE_VOL)
 
 
-def spread(df: DataFrame):
-    return F.col("ask") - F.col("bid")
-
-
 def tick_spread(daily: DataFrame) -> DataFrame:
     """Ask minus bid of every row, unrounded (null, NaN and infinities propagate)."""
     return daily.select("symbol", "file_date", "seq", (F.col("ask") - F.col("bid")).alias("spread"))

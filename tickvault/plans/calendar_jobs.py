@@ -20,8 +20,8 @@ def _range(spark: SparkSession, data_dir: str, start=CALENDAR_START, end=CALENDA
 
 def date_spine(spark: SparkSession, data_dir: str, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
     lo, hi = _range(spark, data_dir, start, end)
-    if C._as_date(end) < C._as_date(start):
-        lo, hi = C._as_date(start), C._as_date(end)
+    if C.as_date(end) < C.as_date(start):
+        lo, hi = C.as_date(start), C.as_date(end)
     return C.date_spine(spark, lo, hi).select("date")
 
 

@@ -22,7 +22,7 @@ def audit_calendar(spark: SparkSession, daily: DataFrame, start=CALENDAR_START,
     """The trading calendar over the default range, widened to every filed day."""
     first, last = C.filed_bounds(daily)
     lo, hi = C.widen_range(start, end, first, last)
-    return C.trading_calendar(spark, lo, hi, with_pos=with_pos)
+    return C.for_join(C.trading_calendar(spark, lo, hi, with_pos=with_pos), lo, hi)
 
 
 def audit(
@@ -53,6 +53,6 @@ def audit(
     metrics = spark.read.parquet(staged)
     first, last = C.filed_bounds(metrics.withColumnRenamed("date", "file_date"))
     lo, hi = C.widen_range(CALENDAR_START, CALENDAR_END, first, last)
-    calendar = C.trading_calendar(spark, lo, hi)
+    calendar = C.for_join(C.trading_calendar(spark, lo, hi), lo, hi)
     hours = None if missing_hours is None else missing_hours.select("symbol", "date", "missing_hours")
     return A.audited_days(metrics, calendar, entries, cfg, fill_gaps=fill_gaps, missing_hours=hours)

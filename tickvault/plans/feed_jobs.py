@@ -81,7 +81,7 @@ def ingest(
     metrics = A.day_metrics(clean, entries).drop("missing_hours")
     first, last = C.filed_bounds(plan_days.withColumnRenamed("date", "file_date"))
     lo, hi = C.widen_range(CALENDAR_START, CALENDAR_END, first, last)
-    calendar = C.trading_calendar(spark, lo, hi)
+    calendar = C.for_join(C.trading_calendar(spark, lo, hi), lo, hi)
     days = A.audited_days(
         metrics, calendar, entries, days=plan_days, missing_hours=fetch_missing.select("symbol", "date", "missing_hours")
     )

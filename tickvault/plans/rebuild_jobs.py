@@ -8,7 +8,6 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import schemas
 from ..functions import text as TX
 from ..operators import audit as A
 from ..operators import history as H

@@ -7,11 +7,9 @@ a checkpoint in a fresh work folder, and returns the result it keeps current.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import audit as A
 from ..session import new_work_dir, table_path
-from ..sources import feed as FD
 from ..streaming import incremental as S
 
 

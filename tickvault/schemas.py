@@ -133,16 +133,3 @@ MANIFEST = T.StructType(
 )
 
 REPORT_COLUMNS = ["symbol", "date", "issue", "detail", "severity"]
-
-DECODED_TICKS = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("hour_start", T.TimestampType()),
-        T.StructField("record_index", T.IntegerType()),
-        T.StructField("timestamp_utc", T.TimestampType()),
-        T.StructField("bid", T.DoubleType()),
-        T.StructField("ask", T.DoubleType()),
-        T.StructField("bid_volume", T.DoubleType()),
-        T.StructField("ask_volume", T.DoubleType()),
-    ]
-)

@@ -136,7 +136,8 @@ def audit_batch(spark: SparkSession, state: str, cfg=DEFAULT_CONFIG):
         metrics = A.day_metrics(dedup_with_copies(rows), entries, cfg)
         first, last = C.filed_bounds(filed_all.withColumnRenamed("date", "file_date"))
         lo, hi = C.widen_range(CALENDAR_START, CALENDAR_END, first, last)
-        audited = A.audited_days(metrics, C.trading_calendar(spark, lo, hi), entries, cfg, days=days)
+        calendar = C.for_join(C.trading_calendar(spark, lo, hi), lo, hi)
+        audited = A.audited_days(metrics, calendar, entries, cfg, days=days)
         write_version(audited, f"{state}/days", batch_id)
 
     return handle
