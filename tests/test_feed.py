@@ -76,3 +76,45 @@ def test_fetch_from_file_urls(spark, tmp_path):
     assert rows[3].content is not None and rows[3].attempts == 1
     assert rows[4].content is None and rows[4].attempts == 2
     assert rows[5].content is None
+
+
+def test_ingest_rerun_gives_same_days_and_manifest(spark, data_root, tmp_path):
+    from tickvault.plans import feed_jobs
+    from tickvault.session import load
+
+    from .conftest import rows_of
+
+    data_dir = f"{data_root}/sf0.001"
+    args = [load(spark, data_dir, t) for t in ("hour_blobs", "prior_manifest", "prior_report")]
+    store = str(tmp_path / "store")
+    first = rows_of(feed_jobs.ingest(spark, *args, store))
+    days_once = rows_of(spark.read.parquet(f"{store}/days"))
+    second = rows_of(feed_jobs.ingest(spark, *args, store))
+    assert first == second
+    assert rows_of(spark.read.parquet(f"{store}/days")) == days_once
+
+
+def test_read_daily_folder(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tickvault.sources.dailies import read_daily_folder
+
+    folder = tmp_path / "EURUSD"
+    folder.mkdir()
+    t = pa.table(
+        {
+            "timestamp_utc": pa.array([0, 1_000_000], pa.timestamp("us", tz="UTC")),
+            "bid": [1.1, 1.2],
+            "ask": [1.2, 1.3],
+            "bid_volume": [1.0, 2.0],
+            "ask_volume": [1.0, 2.0],
+        }
+    )
+    pq.write_table(t, folder / "EURUSD_2024-12-02_ticks_utc.parquet")
+    pq.write_table(t, folder / "EURUSD_2024-12-02_ticks_utc.parquet.tmp")  # an interrupted write
+    rows = read_daily_folder(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [(r.symbol, r.file_date.isoformat(), r.seq, r.bid) for r in rows] == [
+        ("EURUSD", "2024-12-02", 0, 1.1),
+        ("EURUSD", "2024-12-02", 1, 1.2),
+    ]

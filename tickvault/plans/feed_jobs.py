@@ -58,20 +58,23 @@ def ingest(
     blobs: DataFrame,
     prior_manifest: DataFrame,
     prior_report: DataFrame,
-    out_dir: str,
+    store_dir: str,
     compact: bool = False,
 ) -> DataFrame:
     """Fetched blobs to stored clean days, then the manifest and report upserted.
 
-    Writes the decoded blobs once (``decoded``), the clean days (``days``), the
-    merged ``manifest.csv`` and ``validation_report.csv`` and, with ``compact``, one
-    combined history per symbol. Re-running with the same inputs rewrites the same
-    days and gives the same audit. Returns the merged manifest.
+    ``store_dir/days`` is the day store: each non-empty day is written as one
+    partition, replacing only that day. Staging (decoded blobs, audited days),
+    the merged ``manifest.csv`` and ``validation_report.csv`` and, with
+    ``compact``, one combined history per symbol go to a new run folder, never
+    over anything being read. A rerun with the same inputs rewrites the same days
+    and gives the same audit. Returns the merged manifest.
     """
+    run_dir = new_work_dir(spark, "ingest-run")
     plan = FD.hour_plan(FD.blob_ranges(blobs))
     matched = plan.join(blobs.select("symbol", "hour_start", "content"), ["symbol", "hour_start"], "left")
-    FD.decode_with_outcomes(matched).write.parquet(f"{out_dir}/decoded")
-    decoded = spark.read.schema(FD.DECODED).parquet(f"{out_dir}/decoded")
+    FD.decode_with_outcomes(matched).write.parquet(f"{run_dir}/decoded")
+    decoded = spark.read.schema(FD.DECODED).parquet(f"{run_dir}/decoded")
     daily = feed_daily_rows(FD.ticks_of(decoded))
     fetch_missing = FD.missing_hours(plan, FD.outcomes_of(decoded))
     plan_days = fetch_missing.select("symbol", "date")
@@ -85,19 +88,20 @@ def ingest(
     days = A.audited_days(
         metrics, calendar, entries, days=plan_days, missing_hours=fetch_missing.select("symbol", "date", "missing_hours")
     )
-    days.write.parquet(f"{out_dir}/audit_days")
-    days = spark.read.parquet(f"{out_dir}/audit_days")
+    days.write.parquet(f"{run_dir}/audit_days")
+    days = spark.read.parquet(f"{run_dir}/audit_days")
 
-    stored = store_days(clean.drop("_copies"), f"{out_dir}/days")
-    reconcile("ingest", clean.count(), stored.count())
+    stored = store_days(clean.drop("_copies"), f"{store_dir}/days")
+    written = stored.join(plan_days.withColumnRenamed("date", "file_date"), ["symbol", "file_date"], "left_semi")
+    reconcile("ingest", clean.count(), written.count())
     if compact:
-        combined = write_combined(H.compact(clean.drop("_copies")), f"{out_dir}/combined")
-        reconcile("ingest compaction", stored.count(), combined.count())
+        combined = write_combined(H.compact(clean.drop("_copies")), f"{run_dir}/combined")
+        reconcile("ingest compaction", clean.count(), combined.count())
 
     manifest = M.upsert_manifest(AT.read_prior_manifest(prior_manifest), A.manifest(days))
     report = M.upsert_report(AT.read_prior_report(prior_report), A.report(days))
-    AT.write_csv(AT.manifest_text(manifest), f"{out_dir}/manifest.csv")
-    AT.write_csv(AT.report_text(report), f"{out_dir}/validation_report.csv")
+    AT.write_csv(AT.manifest_text(manifest), f"{run_dir}/manifest.csv")
+    AT.write_csv(AT.report_text(report), f"{run_dir}/validation_report.csv")
     return manifest
 
 
@@ -108,7 +112,7 @@ def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "hour_blobs"),
         load(spark, data_dir, "prior_manifest"),
         load(spark, data_dir, "prior_report"),
-        new_work_dir(spark, "ingest"),
+        new_work_dir(spark, "ingest-store"),
     )
 
 
