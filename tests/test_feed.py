@@ -118,3 +118,36 @@ def test_read_daily_folder(spark, tmp_path):
         ("EURUSD", "2024-12-02", 0, 1.1),
         ("EURUSD", "2024-12-02", 1, 1.2),
     ]
+
+
+def test_volumes_by_layout_swaps(spark):
+    blobs = _blobs(spark, [(3, _blob(_records(TWO)))])
+    first = FD.ticks_of(FD.decode_with_outcomes(blobs, volumes_by_layout=True)).orderBy("record_index").first()
+    assert (first.bid_volume, first.ask_volume) == (2.25, 1.5)
+
+
+def test_saved_calendar_loads_back(spark, tmp_path):
+    from tickvault.operators import calendar as C
+    from tickvault.plans import calendar_jobs
+    from tickvault.sources.calendar_store import load_calendar
+
+    cal = C.trading_calendar(spark, "2020-01-01", "2026-12-31", with_pos=True)
+    saved = calendar_jobs.save_calendar(spark, cal, str(tmp_path))
+    from_csv = load_calendar(spark, str(tmp_path / "us_calendar.csv"))
+    from_parquet = load_calendar(spark, str(tmp_path / "us_calendar.parquet"))
+    assert sorted(from_csv.collect()) == sorted(from_parquet.collect()) == sorted(saved.collect())
+
+
+def test_upsert_report_can_replace_days(spark):
+    import datetime as d
+
+    from tickvault.operators import merge as M
+
+    old = spark.createDataFrame(
+        [(1, "EURUSD", d.date(2024, 12, 2), "bid_gt_ask", "3 rows where bid > ask", "error")],
+        "line_no long, symbol string, date date, issue string, detail string, severity string",
+    )
+    new = spark.createDataFrame([], "symbol string, date date, position int, issue string, detail string, severity string")
+    assert M.upsert_report(old, new).count() == 1
+    days = spark.createDataFrame([("EURUSD", d.date(2024, 12, 2))], "symbol string, date date")
+    assert M.upsert_report(old, new, replace_days=days).count() == 0

@@ -25,13 +25,16 @@ def upsert_manifest(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols)
 
 
-def upsert_report(old: DataFrame, new: DataFrame) -> DataFrame:
+def upsert_report(old: DataFrame, new: DataFrame, replace_days: DataFrame | None = None) -> DataFrame:
     """Per (symbol, date, issue) the last row of old lines (by line_no) followed by new rows.
 
     New rows come in (symbol, date, position) order after all old ones. Old
-    issues that no longer fire stay.
+    issues that no longer fire stay, unless ``replace_days`` (symbol, date) names
+    the days the new run reprocessed: their old issues are all dropped first.
     """
     cols = schemas.REPORT_COLUMNS
+    if replace_days is not None:
+        old = old.join(replace_days.select("symbol", "date"), ["symbol", "date"], "left_anti")
     both = old.select(*cols, F.lit(0).alias("_src"), F.col("line_no").alias("_ord")).unionByName(
         new.select(*cols, F.lit(1).alias("_src"), F.col("position").cast("long").alias("_ord"))
     )

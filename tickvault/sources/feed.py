@@ -94,7 +94,14 @@ def decode_blob(content: bytes | None) -> tuple[str, np.ndarray | None]:
     return "ok", np.frombuffer(raw, dtype=RECORD_DTYPE, count=n)
 
 
-def _decode_batches(batches):
+def _decoder(by_layout: bool):
+    def run(batches):
+        yield from _decode_batches(batches, by_layout)
+
+    return run
+
+
+def _decode_batches(batches, by_layout: bool = False):
     us_per_ms = 1000
     for batch in batches:
         symbols = batch.column("symbol").to_pylist()
@@ -115,8 +122,9 @@ def _decode_batches(batches):
                 ts[1:] = start + rec["ms"].astype(np.int64) * us_per_ms
                 bid[1:] = rec["bid"].astype(np.float64) / POINT_SCALE
                 ask[1:] = rec["ask"].astype(np.float64) / POINT_SCALE
-                v1[1:] = rec["v1"].astype(np.float64)
-                v2[1:] = rec["v2"].astype(np.float64)
+                first, second = ("v2", "v1") if by_layout else ("v1", "v2")
+                v1[1:] = rec[first].astype(np.float64)
+                v2[1:] = rec[second].astype(np.float64)
             is_tick = np.arange(n + 1) > 0
             parts.append(
                 pa.RecordBatch.from_arrays(
@@ -138,12 +146,16 @@ def _decode_batches(batches):
             yield from parts
 
 
-def decode_with_outcomes(blobs: DataFrame) -> DataFrame:
+def decode_with_outcomes(blobs: DataFrame, volumes_by_layout: bool = False) -> DataFrame:
     """Ticks of every decodable blob plus one outcome row per blob (``record_index`` -1).
 
-    Only (symbol, hour_start, content) cross into Python.
+    By default the first float of a record is stored as ``bid_volume`` and the
+    second as ``ask_volume``, as the stored tick files have always had them. The
+    record layout names the first float the ask volume; ``volumes_by_layout``
+    labels them that way instead. Only (symbol, hour_start, content) cross into
+    Python.
     """
-    return blobs.select("symbol", "hour_start", "content").mapInArrow(_decode_batches, DECODED)
+    return blobs.select("symbol", "hour_start", "content").mapInArrow(_decoder(volumes_by_layout), DECODED)
 
 
 def ticks_of(decoded: DataFrame) -> DataFrame:
