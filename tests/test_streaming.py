@@ -54,3 +54,26 @@ def test_bars_and_events_match_batch(spark, data_root):
     _run(spark, source, S.events_batch, ev_state, stop=2)
     _run(spark, source, S.events_batch, ev_state)
     assert rows_of(S.events_result(spark, ev_state)) == rows_of(B.price_events(batch_bars))
+
+
+def test_audit_report_and_blob_decoding(spark, data_root):
+    from tickvault.sources import feed as FD
+
+    data_dir = f"{data_root}/sf0.001"
+    source = _landing(spark, data_dir, n_files=3)
+    state = tempfile.mkdtemp(prefix="state-")
+    _run(spark, source, S.audit_batch, state)
+    assert rows_of(S.audit_report_result(spark, state)) == rows_of(audit_jobs.build_report(spark, data_dir))
+
+    root = tempfile.mkdtemp(prefix="blob-landing-")
+    blobs = load(spark, data_dir, "hour_blobs").withColumn("_f", F.abs(F.xxhash64("path")) % 3)
+    for i in range(3):
+        blobs.where(F.col("_f") == i).drop("_f").coalesce(1).write.parquet(os.path.join(root, f"part{i}"))
+    blob_state = tempfile.mkdtemp(prefix="state-")
+    for stop in (1, None):
+        stream = S.blob_stream(spark, root + "/part*", max_files_per_trigger=1)
+        S.run_to_end(stream, S.decode_batch(spark, blob_state), f"{blob_state}/checkpoint", stop_after_batches=stop)
+    ticks, outcomes = S.decoded_result(spark, blob_state)
+    whole = FD.decode_with_outcomes(load(spark, data_dir, "hour_blobs"))
+    assert rows_of(ticks) == rows_of(FD.ticks_of(whole))
+    assert outcomes.count() == load(spark, data_dir, "hour_blobs").count()

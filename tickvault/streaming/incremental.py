@@ -147,6 +147,12 @@ def audit_days_result(spark: SparkSession, state: str) -> DataFrame:
     return latest(spark.read.parquet(f"{state}/days"), ["symbol", "date"])
 
 
+def audit_report_result(spark: SparkSession, state: str) -> DataFrame:
+    """The current report: each day's issues from its newest recomputation, so a
+    recomputed day's issues replace its earlier ones."""
+    return A.report(audit_days_result(spark, state))
+
+
 # Per-second bars and events --------------------------------------------------
 
 
