@@ -112,6 +112,17 @@ def _splice_inputs(spark: SparkSession, data_dir: str, gap_day: str, extension_f
     return history, gap, extension
 
 
+def _splice_piece_counts(history: DataFrame, gap: DataFrame, extension: DataFrame) -> dict[str, int]:
+    """Input rows of each piece (base, gap, extension), for symbols that have a base; one job."""
+    symbols = history.select("symbol").distinct()
+    tagged = (
+        history.select("symbol", F.lit("base").alias("piece"))
+        .unionByName(gap.join(symbols, "symbol", "left_semi").select("symbol", F.lit("gap").alias("piece")))
+        .unionByName(extension.join(symbols, "symbol", "left_semi").select("symbol", F.lit("extension").alias("piece")))
+    )
+    return {r["piece"]: r["count"] for r in tagged.groupBy("piece").count().collect()}
+
+
 def splice_history(
     spark: SparkSession, data_dir: str, gap_day: str = GAP_DAY, extension_from: str = EXTENSION_FROM
 ) -> DataFrame:
@@ -130,15 +141,9 @@ def splice_history(
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spliced.repartitionByRange(n, "symbol", "position").sortWithinPartitions("symbol", "position").write.parquet(out_dir)
     stored = spark.read.parquet(out_dir)
-    counts = stored.groupBy("piece").count().collect()
-    by_piece = {r["piece"]: r["count"] for r in counts}
-    symbols = history.select("symbol").distinct()
-    expected = (
-        history.count()
-        + gap.join(symbols, "symbol", "left_semi").count()
-        + extension.join(symbols, "symbol", "left_semi").count()
-    )
-    reconcile("splice", expected, sum(by_piece.values()), fail=False)
+    written = {r["piece"]: r["count"] for r in stored.groupBy("piece").count().collect()}
+    expected = _splice_piece_counts(history, gap, extension)
+    reconcile("splice", sum(expected.values()), sum(written.values()), fail=False)
     n_overlap = H.overlap_days(history, gap.unionByName(extension)).count()
     if n_overlap:
         warnings.warn(f"splice: {n_overlap} days are held by both the history and the new days", stacklevel=2)
@@ -166,10 +171,7 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     split_expected = history.where(F.col("timestamp_ns").isNotNull()).count()
     split_n = split_history(spark, data_dir).count()
     h, gap, ext = _splice_inputs(spark, data_dir, GAP_DAY, EXTENSION_FROM)
-    symbols = h.select("symbol").distinct()
-    splice_expected = (
-        h.count() + gap.join(symbols, "symbol", "left_semi").count() + ext.join(symbols, "symbol", "left_semi").count()
-    )
+    splice_expected = sum(_splice_piece_counts(h, gap, ext).values())
     splice_n = splice_history(spark, data_dir).count()
     rows = [
         ("compact", clean_n, compact_n),
