@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import new_work_dir
+from ..session import new_work_dir, target_partitions
 from ..workers import ship_with_job
 
 ship_with_job(__name__)
@@ -88,7 +88,7 @@ def number_rows(
     """
     spark = df.sparkSession
     if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        num_partitions = target_partitions(spark)
     sort_keys = [F.col(c) for c in group_cols] + list(order)
     ranged = df.repartitionByRange(num_partitions, *sort_keys).sortWithinPartitions(*sort_keys)
     schema = T.StructType(

@@ -14,7 +14,7 @@ from ..operators import history as H
 from ..operators import sampling as SMP
 from ..operators.cleaning import dedup_ticks, time_order
 from ..operators.ordinal import number_rows
-from ..session import load, new_work_dir
+from ..session import load, new_work_dir, target_partitions
 from ..sources import combined as CMB
 from ..sources.dailies import read_dailies_from as dailies_from
 from ..sources.storage import reconcile, write_partitioned
@@ -138,7 +138,7 @@ def splice_history(
     cutoff_ns = int(dt.datetime.fromisoformat(gap_day).replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000_000
     spliced = H.splice(history, gap, extension, cutoff_ns)
     out_dir = new_work_dir(spark, "splice")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = target_partitions(spark)
     spliced.repartitionByRange(n, "symbol", "position").sortWithinPartitions("symbol", "position").write.parquet(out_dir)
     stored = spark.read.parquet(out_dir)
     written = {r["piece"]: r["count"] for r in stored.groupBy("piece").count().collect()}

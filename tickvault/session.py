@@ -36,6 +36,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tickvault-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def target_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or the default parallelism when it is not a number."""
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import target_partitions
+
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str):
@@ -39,7 +41,7 @@ def write_partitioned(
     spark = df.sparkSession
     if order_cols:
         keys = [*partition_cols, *order_cols]
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n = target_partitions(spark)
         df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     with session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
         (

@@ -126,8 +126,11 @@ def audit_batch(spark: SparkSession, state: str, cfg=DEFAULT_CONFIG):
     def handle(batch: DataFrame, batch_id: int) -> None:
         daily = _append_daily(batch, f"{state}/raw", batch_id)
         touched = daily.select("symbol", "file_date").distinct()
-        raw = spark.read.schema(RAW_DAY_SCHEMA).parquet(f"{state}/raw")
-        filed_all = raw.select("symbol", F.col("file_date").alias("date")).distinct()
+        # The filed days of every batch so far, kept as a small table of their own.
+        write_version(touched, f"{state}/filed", batch_id)
+        filed_all = (
+            spark.read.parquet(f"{state}/filed").select("symbol", F.col("file_date").alias("date")).distinct()
+        )
         symbols = touched.select("symbol").distinct()
         spans = A.symbol_day_range(filed_all.join(symbols, "symbol", "left_semi"))
         gap_days = spans.join(filed_all, ["symbol", "date"], "left_anti")
