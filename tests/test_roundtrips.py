@@ -81,3 +81,10 @@ def test_head_tail_sample(spark, data_root):
     assert a == b and len(a) == 5 * history.select("symbol").distinct().count()
     big = SMP.sample(history, 10**6, 1)
     assert big.count() == history.count()
+
+
+def test_empty_report_keeps_header(spark, tmp_path):
+    empty = spark.createDataFrame([], "symbol string, date date, issue string, detail string, severity string")
+    AT.write_csv(AT.report_text(empty), str(tmp_path / "validation_report.csv"))
+    texts = [p.read_text() for p in (tmp_path / "validation_report.csv").glob("part-*")]
+    assert texts == ["symbol,date,issue,detail,severity\n"]
