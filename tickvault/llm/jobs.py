@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, mixing, personal_data, secret_scan, simhash, toxicity
+from ..session import new_work_dir
+from . import decontamination, mixing, page_text, personal_data, perspectives, secret_scan, simhash, toxicity, vectors, warc
 from .spans import as_text
 from .tables import read_table
 
@@ -90,3 +91,34 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         with_status("live").alias("n_live"),
         with_status("example").alias("n_example"),
     )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return page_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all vectors."""
+    stored = read_table(spark, data_dir, "embeddings")
+    return vectors.nearest_neighbours(stored, stored.where(F.col("vec_id") % 50 == 0))
+
+
+def deduplicated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page without repeating payloads, and list the records read back."""
+    path = new_work_dir(spark, "web-archive")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path, date="2025-01-01T00:00:00Z")
+    records = warc.resolve_revisits(warc.read_archives(spark, path))
+    return records.select(
+        F.col("page").cast("long").alias("page_id"),
+        F.col("bytes").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        F.col("original").cast("long").alias("refers_to"),
+        "url",
+    )
+
+
+def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered once for each of its speakers."""
+    return perspectives.rotate_perspectives(read_table(spark, data_dir, "conversations"))
