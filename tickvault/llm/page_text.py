@@ -14,6 +14,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..workers import ship_with_job
 from .tables import stage
@@ -138,12 +139,12 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >= 1 << 63 else x
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(T.ArrayType(T.LongType()))
 def _subtrees(pages: pd.Series) -> pd.Series:
     return pages.map(lambda html: sorted({_signed(h) for h in _parsed(html).hashes.values()}))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _main_texts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     for pages, templates in batches:
         yield pd.Series(
