@@ -1,5 +1,4 @@
-"""The price model recovers a known autoregression and beats the no-change forecast
-on held-out days. The series is made up for the test."""
+"""The price model on series made up for these tests."""
 
 import datetime as dt
 import math
@@ -7,21 +6,46 @@ import random
 
 from tickvault.operators import forecast as FC
 
+START = dt.datetime(2024, 12, 2, tzinfo=dt.timezone.utc)
 
-def test_recovers_ar1_and_beats_no_change(spark):
+
+def _bars(spark, rows):
+    data = [(s, START + dt.timedelta(minutes=m), p, p, p, p, 1) for s, m, p in rows]
+    return spark.createDataFrame(
+        data, "symbol string, ts_second timestamp, open double, high double, low double, close double, tick_count long"
+    )
+
+
+def _predictions(bars, lags, test_days):
+    train, test = FC.split_days(FC.features(FC.minute_prices(bars), lags), test_days)
+    return FC.predict(test, FC.fit(train, lags), lags).orderBy("symbol", "ts_minute").collect()
+
+
+def test_beats_no_change_on_an_autoregression(spark):
     rng = random.Random(7)
     rows, log_p, r = [], math.log(1.1), 0.0
-    start = dt.datetime(2024, 12, 2, tzinfo=dt.timezone.utc)
-    for minute in range(12 * 1440):
+    for minute in range(8 * 1440):
         r = 0.6 * r + rng.gauss(0.0, 1e-4)
         log_p += r
-        rows.append(("TESTUS", start + dt.timedelta(minutes=minute), math.exp(log_p)))
-    bars = spark.createDataFrame(rows, "symbol string, ts_second timestamp, close double")
-    feats = FC.features(FC.minute_closes(bars), lags=3)
-    train, test = FC.split_days(feats, test_days=2)
-    coefs = FC.fit(train, lags=3)
-    c = coefs.first()
-    assert abs(c.b_r0 - 0.6) < 0.05 and abs(c.b_r1) < 0.05
-    score = FC.evaluate(FC.predict(test, coefs, lags=3)).first()
-    assert score.n_test > 2000
-    assert score.mae_model < 0.9 * score.mae_no_change
+        rows.append(("TESTUS", minute, math.exp(log_p)))
+    for lags in (1, 3):
+        found = _predictions(_bars(spark, rows), lags, 2)
+        assert len(found) == 2 * 1439
+        model, no_change = (sum(abs(x[c] - x.actual) for x in found) for c in ("predicted", "last_price"))
+        assert model < 0.9 * no_change
+
+
+def test_gaps_first_minute_and_short_history(spark):
+    found = _predictions(_bars(spark, [("ONEDAY", 0, 1.0), ("ONEDAY", 3, 2.0), ("ONEDAY", 4, 2.0)]), 2, 5)
+    assert [(r.ts_minute.minute, r.last_price, r.predicted, r.actual) for r in found] == [
+        (1, 1.0, 1.0, 1.0),
+        (2, 1.0, 1.0, 1.0),
+        (3, 1.0, 1.0, 2.0),
+        (4, 2.0, 2.0, 2.0),
+    ]
+
+
+def test_minute_candles_fill_gaps_within_a_day_only(spark):
+    bars = _bars(spark, [("EURUSD", 5, 1.1), ("EURUSD", 5.5, 1.3), ("EURUSD", 7, 1.2), ("EURUSD", 1445, 1.0)])
+    found = [tuple(r)[2:] for r in FC.minute_candles(bars).orderBy("ts_minute").collect()]
+    assert found == [(1.1, 1.3, 1.1, 1.3, 2), (1.3, 1.3, 1.3, 1.3, 0), (1.2, 1.2, 1.2, 1.2, 1), (1.0, 1.0, 1.0, 1.0, 1)]

@@ -40,6 +40,3 @@ RECORD_BYTES = 20
 # Default calendar range.
 CALENDAR_START = "2020-01-01"
 CALENDAR_END = "2026-12-31"
-
-# Largest calendar, in days, that jobs broadcast to the day-level tables.
-MAX_BROADCAST_CALENDAR_DAYS = 200_000

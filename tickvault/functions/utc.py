@@ -23,10 +23,9 @@ def floor_div(c: Column, n: int) -> Column:
     """Exact floor division of a long column by a positive constant.
 
     ``/`` divides as double, which loses digits beyond 2^53 (nanosecond epochs are
-    about 1.7e18), so the exact multiple is divided as a decimal.
+    about 1.7e18). ``div`` is exact but rounds towards zero, so it gets exact multiples.
     """
-    exact = c - F.pmod(c, F.lit(n))
-    return (exact.cast("decimal(38,0)") / F.lit(n).cast("decimal(38,0)")).cast("long")
+    return F.call_function("div", c - F.pmod(c, F.lit(n)), F.lit(n))
 
 
 def micros(ts: str | Column) -> Column:

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import MAX_BROADCAST_CALENDAR_DAYS
 
 # Fixed-date federal holidays: (month, day, name, first year observed).
 FIXED_HOLIDAYS = [
@@ -212,9 +211,3 @@ def calendar_checks(calendar: DataFrame, spot_dates: list[str] = SPOT_HOLIDAYS)
     rows = flat.unionByName(steps.select(F.lit("dates_ascending").alias("check"), "passed"))
     rank = F.array_position(F.array(*[F.lit(n) for n in order]), F.col("check"))
     return rows.orderBy(rank)
-
-
-def for_join(calendar: DataFrame, start, end) -> DataFrame:
-    """The calendar marked for broadcast when its range, one row per day, is within the bound."""
-    n_days = (as_date(end) - as_date(start)).days + 1
-    return F.broadcast(calendar) if n_days <= MAX_BROADCAST_CALENDAR_DAYS else calendar

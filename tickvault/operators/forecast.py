@@ -1,12 +1,9 @@
 """Next-minute price prediction from resampled quotes.
 
-Per symbol, a linear autoregression on one-minute mid returns: the next
-minute's return from the last ``lags`` returns, fitted by least squares with a
-small ridge term. The normal equations are sums, so fitting is one
-``groupBy(symbol)`` aggregate; only the per-symbol (lags+1)^2 sums are solved in
-Python, in a task per symbol. Days are split by time: the last ``test_days``
-filed days of each symbol are held out to measure accuracy against the
-no-change forecast.
+Prices stand on a gap-free minute grid per symbol and day. Per symbol, a linear
+autoregression predicts the next minute's log return from the last ``lags`` returns.
+The normal equations are sums, so fitting is one aggregate; only the (lags+1)^2 sums
+of a symbol are solved in Python, in a task. Each symbol's last days are held out.
 """
 
 from __future__ import annotations
@@ -24,98 +21,104 @@ ship_with_job(__name__)
 MICROS_PER_MINUTE = 60_000_000
 
 
-def minute_closes(bars: DataFrame) -> DataFrame:
-    """Last close of each minute, with its UTC day."""
-    us = F.unix_micros("ts_second")
-    minute = F.timestamp_micros(us - F.pmod(us, F.lit(MICROS_PER_MINUTE)))
-    per_min = bars.groupBy("symbol", minute.alias("ts_minute")).agg(F.max_by("close", "ts_second").alias("close"))
-    return per_min.withColumn("day", utc.utc_date("ts_minute"))
+def minute_of(ts: str):
+    us = F.unix_micros(ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(MICROS_PER_MINUTE)))
 
 
-def sane_quotes(clean: DataFrame, max_spread: float) -> DataFrame:
-    """Quotes fit to model prices: positive bid, bid <= ask, spread within ``max_spread``."""
-    spread = F.col("ask") - F.col("bid")
-    return clean.where((F.col("bid") > 0) & (spread >= 0) & (spread <= max_spread))
+def on_minute_grid(minutes: DataFrame) -> DataFrame:
+    """Rows of (symbol, day, ts_minute, ...) plus one with nulls for every minute missing between a day's first and last."""
+    ends = minutes.groupBy("symbol", "day").agg(F.min("ts_minute").alias("lo"), F.max("ts_minute").alias("hi"))
+    grid = ends.select("symbol", "day", F.explode(F.sequence("lo", "hi", F.expr("interval 1 minute"))).alias("ts_minute"))
+    return grid.join(minutes, ["symbol", "day", "ts_minute"], "left")
 
 
-def features(minutes: DataFrame, lags: int, clip: float = 0.005) -> DataFrame:
-    """Log returns r0 (latest) .. r{lags-1} and the target, the next minute's return.
+def _day_window():
+    return Window.partitionBy("symbol", "day").orderBy("ts_minute")
 
-    Returns are clipped to +-``clip`` so a stray quote cannot dominate the fit.
-    Windows are per symbol-day (at most 1,440 minutes each).
+
+def minute_candles(bars: DataFrame) -> DataFrame:
+    """Gap-free minute candles of per-second bars; a minute without bars repeats the last close.
+
+    Windows hold one symbol-day: at most 1,440 minutes.
     """
-    w = Window.partitionBy("symbol", "day").orderBy("ts_minute")
-    raw = F.log(F.col("close")) - F.log(F.lag("close").over(w))
-    ret = F.greatest(F.lit(-clip), F.least(F.lit(clip), raw))
-    df = minutes.withColumn("r0", ret)
-    for i in range(1, lags):
-        df = df.withColumn(f"r{i}", F.lag("r0", i).over(w))
-    df = df.withColumn("target", F.lead("r0").over(w)).withColumn("next_close", F.lead("close").over(w))
-    needed = [f"r{i}" for i in range(lags)]
-    return df.where(F.greatest(*[F.col(c).isNull().cast("int") for c in needed]) == 0)
-
-
-def _solve(lags: int, ridge: float):
-    names = ["one"] + [f"r{i}" for i in range(lags)]
+    candles = bars.groupBy("symbol", utc.utc_date("ts_second").alias("day"), minute_of("ts_second").alias("ts_minute")).agg(
+        F.min_by("open", "ts_second").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "ts_second").alias("close"),
+        F.sum("tick_count").alias("tick_count"),
+    )
+    filled = on_minute_grid(candles).withColumn("_last", F.last("close", ignorenulls=True).over(_day_window()))
+    prices = [F.coalesce(c, "_last").alias(c) for c in ["open", "high", "low", "close"]]
+    return filled.select("symbol", "ts_minute", *prices, F.coalesce("tick_count", F.lit(0)).cast("long").alias("tick_count"))
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = pdf.iloc[0]
-        k = len(names)
-        xtx = np.array([[row[f"xx_{a}_{b}"] for b in names] for a in names], dtype=float)
-        xty = np.array([row[f"xy_{a}"] for a in names], dtype=float)
-        xtx = xtx + ridge * np.eye(k)
-        try:
-            beta = np.linalg.solve(xtx, xty)
-        except np.linalg.LinAlgError:
-            beta = np.zeros(k)
-        out = {"symbol": [row["symbol"]], "n_train": [int(row["n"])]}
-        for name, b in zip(names, beta):
-            out[f"b_{name}"] = [float(b)]
-        return pd.DataFrame(out)
+
+def minute_prices(bars: DataFrame) -> DataFrame:
+    """The median close of each minute's bars on the minute grid, carried over minutes without bars.
+
+    The median keeps a stray quote from moving a minute's price; no quote is dropped.
+    """
+    medians = bars.where(F.col("close") > 0).groupBy(
+        "symbol", utc.utc_date("ts_second").alias("day"), minute_of("ts_second").alias("ts_minute")
+    )
+    grid = on_minute_grid(medians.agg(F.median("close").alias("price")))
+    return grid.withColumn("price", F.last("price", ignorenulls=True).over(_day_window()))
+
+
+def features(prices: DataFrame, lags: int) -> DataFrame:
+    """Log returns ``r0`` (latest) to ``r{lags-1}``, and the next minute's time, price and return.
+
+    Before a day's second minute nothing is known to have moved: those returns are 0.
+    A day's last minute has no next one and gives no row.
+    """
+    w = _day_window()
+    moved = prices.withColumn("_r", F.coalesce(F.log("price") - F.log(F.lag("price").over(w)), F.lit(0.0)))
+    rows = moved.withColumns({f"r{i}": F.coalesce(F.lag("_r", i).over(w), F.lit(0.0)) for i in range(lags)})
+    rows = rows.withColumns({"next_minute": F.lead("ts_minute").over(w), "next_price": F.lead("price").over(w)})
+    rows = rows.where(F.col("next_price").isNotNull()).drop("_r")
+    return rows.withColumn("target", F.log("next_price") - F.log("price"))
+
+
+def _solve(names: list[str], ridge: float):
+    def run(sums: pd.DataFrame) -> pd.DataFrame:
+        row = sums.iloc[0]
+        xx = np.array([[row[f"xx_{a}_{b}"] for b in names] for a in names], dtype=float)
+        xy = np.array([row[f"xy_{a}"] for a in names], dtype=float)
+        # The penalty is a share of each term's own size, so it suits any price scale.
+        beta = np.linalg.lstsq(xx + ridge * np.diag(np.diag(xx)), xy, rcond=None)[0]
+        return pd.DataFrame({"symbol": [row["symbol"]], **{f"b_{n}": [float(b)] for n, b in zip(names, beta)}})
 
     return run
 
 
-def fit(train: DataFrame, lags: int, ridge: float = 1e-10) -> DataFrame:
+def fit(train: DataFrame, lags: int, ridge: float = 0.01) -> DataFrame:
     """Per-symbol coefficients from aggregated normal equations."""
     names = ["one"] + [f"r{i}" for i in range(lags)]
     col = {n: (F.lit(1.0) if n == "one" else F.col(n)) for n in names}
-    finite = train.where(F.col("target").isNotNull() & ~F.isnan("target"))
     sums = [F.sum(col[a] * col[b]).alias(f"xx_{a}_{b}") for a in names for b in names]
     sums += [F.sum(col[a] * F.col("target")).alias(f"xy_{a}") for a in names]
-    stats = finite.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), *sums)
-    schema = "symbol string, n_train long, " + ", ".join(f"b_{n} double" for n in names)
-    return stats.groupBy("symbol").applyInPandas(_solve(lags, ridge), schema)
+    schema = "symbol string, " + ", ".join(f"b_{n} double" for n in names)
+    return train.groupBy("symbol").agg(*sums).groupBy("symbol").applyInPandas(_solve(names, ridge), schema)
 
 
 def predict(rows: DataFrame, coefs: DataFrame, lags: int) -> DataFrame:
-    pred_ret = F.col("b_one")
-    for i in range(lags):
-        pred_ret = pred_ret + F.col(f"b_r{i}") * F.col(f"r{i}")
-    return rows.join(coefs, "symbol").select(
+    """One row per minute to predict; a symbol without a fitted model gets the no-change forecast."""
+    weight = lambda name: F.coalesce(F.col(f"b_{name}"), F.lit(0.0))
+    change = sum((weight(f"r{i}") * F.col(f"r{i}") for i in range(lags)), weight("one"))
+    return rows.join(coefs, "symbol", "left").select(
         "symbol",
-        "ts_minute",
-        "close",
-        (F.col("close") * F.exp(pred_ret)).alias("predicted_next_close"),
-        F.col("next_close").alias("actual_next_close"),
+        F.col("next_minute").alias("ts_minute"),
+        F.col("price").alias("last_price"),
+        (F.col("price") * F.exp(change)).alias("predicted"),
+        F.col("next_price").alias("actual"),
     )
 
 
 def split_days(rows: DataFrame, test_days: int) -> tuple[DataFrame, DataFrame]:
-    """Hold out each symbol's last ``test_days`` days."""
+    """(training rows, held-out rows): each symbol's last ``test_days`` days, or the later half of fewer than twice as many."""
     days = rows.select("symbol", "day").distinct()
-    ranked = days.withColumn("_r", F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("day").desc())))
-    held = ranked.where(F.col("_r") <= test_days).select("symbol", "day")
-    test = rows.join(held, ["symbol", "day"], "left_semi")
-    train = rows.join(held, ["symbol", "day"], "left_anti")
-    return train, test
-
-
-def evaluate(predictions: DataFrame) -> DataFrame:
-    """Per symbol: held-out mean absolute error of the model and of the no-change forecast."""
-    scored = predictions.where(F.col("actual_next_close").isNotNull())
-    return scored.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg(F.abs(F.col("predicted_next_close") - F.col("actual_next_close"))).alias("mae_model"),
-        F.avg(F.abs(F.col("close") - F.col("actual_next_close"))).alias("mae_no_change"),
-    )
+    one = Window.partitionBy("symbol")
+    ranked = days.withColumns({"_r": F.row_number().over(one.orderBy(F.desc("day"))), "_n": F.count("day").over(one)})
+    held = ranked.where(F.col("_r") <= F.least(F.lit(test_days), F.ceil(F.col("_n") / 2))).select("symbol", "day")
+    return rows.join(held, ["symbol", "day"], "left_anti"), rows.join(held, ["symbol", "day"], "left_semi")

@@ -61,7 +61,7 @@ def splice(history: DataFrame, gap: DataFrame, extension: DataFrame, cutoff_ns:
 
     No row is removed or re-sorted: within a piece, base rows keep row_pos order,
     the gap keeps seq order and the extension keeps (file_date, seq) order.
-    Only symbols that have base rows are spliced.
+    Every symbol of the new pieces must have base rows; callers check that.
     """
     base = history.select(
         "symbol",
@@ -74,10 +74,9 @@ def splice(history: DataFrame, gap: DataFrame, extension: DataFrame, cutoff_ns:
         "bid_volume",
         "ask_volume",
     )
-    symbols = history.select("symbol").distinct()
 
     def new_piece(df: DataFrame, rank: int) -> DataFrame:
-        return df.join(symbols, "symbol", "left_semi").select(
+        return df.select(
             "symbol",
             F.lit(rank).alias("_rank"),
             F.col("file_date").alias("_day"),

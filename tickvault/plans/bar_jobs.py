@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_CONFIG
 from ..functions import utc
 from ..operators import bars as B
 from ..operators import forecast as FC
@@ -54,18 +53,13 @@ def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.spread_quantiles(dedup_ticks(common.daily_rows(spark, data_dir)))
 
 
+def minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free minute candles of every symbol and day."""
+    return FC.minute_candles(per_second_bars(spark, data_dir))
+
+
 def price_prediction(spark: SparkSession, data_dir: str, lags: int = 5, test_days: int = 5) -> DataFrame:
-    """Held-out next-minute predictions per symbol, with model and no-change errors."""
-    clean = FC.sane_quotes(dedup_ticks(common.daily_rows(spark, data_dir)), DEFAULT_CONFIG.spread_max_err)
-    rows = FC.features(FC.minute_closes(B.resample_per_second(clean)), lags)
+    """Predicted and actual price of every held-out minute, from the minutes before it."""
+    rows = FC.features(FC.minute_prices(per_second_bars(spark, data_dir)), lags)
     train, test = FC.split_days(rows, test_days)
-    coefs = FC.fit(train, lags)
-    scores = FC.evaluate(FC.predict(test, coefs, lags))
-    return coefs.join(scores, "symbol", "left").select(
-        "symbol",
-        "n_train",
-        F.coalesce(F.col("n_test"), F.lit(0)).alias("n_test"),
-        "mae_model",
-        "mae_no_change",
-        *[c for c in coefs.columns if c.startswith("b_")],
-    )
+    return FC.predict(test, FC.fit(train, lags), lags)

@@ -72,8 +72,7 @@ def ingest(
     """
     run_dir = new_work_dir(spark, "ingest-run")
     plan = FD.hour_plan(FD.blob_ranges(blobs))
-    matched = plan.join(blobs.select("symbol", "hour_start", "content"), ["symbol", "hour_start"], "left")
-    FD.decode_with_outcomes(matched).write.parquet(f"{run_dir}/decoded")
+    FD.decode_with_outcomes(blobs.select("symbol", "hour_start", "content")).write.parquet(f"{run_dir}/decoded")
     decoded = spark.read.schema(FD.DECODED).parquet(f"{run_dir}/decoded")
     daily = feed_daily_rows(FD.ticks_of(decoded))
     fetch_missing = FD.missing_hours(plan, FD.outcomes_of(decoded))
@@ -84,7 +83,7 @@ def ingest(
     metrics = A.day_metrics(clean, entries).drop("missing_hours")
     first, last = C.filed_bounds(plan_days.withColumnRenamed("date", "file_date"))
     lo, hi = C.widen_range(CALENDAR_START, CALENDAR_END, first, last)
-    calendar = C.for_join(C.trading_calendar(spark, lo, hi), lo, hi)
+    calendar = C.trading_calendar(spark, lo, hi)
     days = A.audited_days(
         metrics, calendar, entries, days=plan_days, missing_hours=fetch_missing.select("symbol", "date", "missing_hours")
     )
@@ -92,7 +91,9 @@ def ingest(
     days = spark.read.parquet(f"{run_dir}/audit_days")
 
     stored = store_days(clean.drop("_copies"), f"{store_dir}/days")
-    written = stored.join(plan_days.withColumnRenamed("date", "file_date"), ["symbol", "file_date"], "left_semi")
+    # Days without ticks in this run keep what an earlier run stored.
+    written_days = days.where(F.col("rows") > 0).select("symbol", F.col("date").alias("file_date"))
+    written = stored.join(written_days, ["symbol", "file_date"], "left_semi")
     reconcile("ingest", clean.count(), written.count())
     if compact:
         combined = write_combined(H.compact(clean.drop("_copies")), f"{run_dir}/combined")

@@ -5,6 +5,7 @@ shared work root and return what they wrote, read back."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from ..sources.dailies import read_dailies_from as dailies_from
 from ..sources.storage import reconcile, write_partitioned
 from . import common
 
+log = logging.getLogger(__name__)
+
 GAP_DAY = "2024-11-20"
 EXTENSION_FROM = "2024-12-02"
 READ_FROM = "2024-12-09"
@@ -113,14 +116,13 @@ def _splice_inputs(spark: SparkSession, data_dir: str, gap_day: str, extension_f
 
 
 def _splice_piece_counts(history: DataFrame, gap: DataFrame, extension: DataFrame) -> dict[str, int]:
-    """Input rows of each piece (base, gap, extension), for symbols that have a base; one job."""
-    symbols = history.select("symbol").distinct()
-    tagged = (
-        history.select("symbol", F.lit("base").alias("piece"))
-        .unionByName(gap.join(symbols, "symbol", "left_semi").select("symbol", F.lit("gap").alias("piece")))
-        .unionByName(extension.join(symbols, "symbol", "left_semi").select("symbol", F.lit("extension").alias("piece")))
-    )
-    return {r["piece"]: r["count"] for r in tagged.groupBy("piece").count().collect()}
+    """Input rows of each piece (base, gap, extension); fails for symbols without a base. One job."""
+    tagged = [df.select("symbol", F.lit(piece).alias("piece")) for piece, df in zip(["base", "gap", "extension"], [history, gap, extension])]
+    counts = tagged[0].unionByName(tagged[1]).unionByName(tagged[2]).groupBy("symbol", "piece").count().collect()
+    without = sorted({r["symbol"] for r in counts} - {r["symbol"] for r in counts if r["piece"] == "base"})
+    if without:
+        raise ValueError(f"splice: no history rows for {', '.join(without)}")
+    return {piece: sum(r["count"] for r in counts if r["piece"] == piece) for piece in ["base", "gap", "extension"]}
 
 
 def splice_history(
@@ -128,13 +130,16 @@ def splice_history(
 ) -> DataFrame:
     """The history with the gap day inserted at its cutoff and the extension appended.
 
-    Fails when no daily file is filed on or after ``extension_from`` or when the
-    history is empty. Warns when the output differs from the sum of its pieces
-    and lists days written twice.
+    Fails when no daily file is filed on or after ``extension_from``, when the
+    history is empty, or when a symbol of the new days has no history. Logs the rows
+    of each piece; warns when the output differs from their sum and names the days
+    that are written twice.
     """
     history, gap, extension = _splice_inputs(spark, data_dir, gap_day, extension_from)
     if history.limit(1).count() == 0:
         raise ValueError("splice: the history has no rows")
+    expected = _splice_piece_counts(history, gap, extension)
+    log.info("splice: %s", ", ".join(f"{n} {piece} rows" for piece, n in expected.items()))
     cutoff_ns = int(dt.datetime.fromisoformat(gap_day).replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000_000
     spliced = H.splice(history, gap, extension, cutoff_ns)
     out_dir = new_work_dir(spark, "splice")
@@ -142,11 +147,11 @@ def splice_history(
     spliced.repartitionByRange(n, "symbol", "position").sortWithinPartitions("symbol", "position").write.parquet(out_dir)
     stored = spark.read.parquet(out_dir)
     written = {r["piece"]: r["count"] for r in stored.groupBy("piece").count().collect()}
-    expected = _splice_piece_counts(history, gap, extension)
     reconcile("splice", sum(expected.values()), sum(written.values()), fail=False)
-    n_overlap = H.overlap_days(history, gap.unionByName(extension)).count()
-    if n_overlap:
-        warnings.warn(f"splice: {n_overlap} days are held by both the history and the new days", stacklevel=2)
+    twice = H.overlap_days(history, gap.unionByName(extension)).groupBy("day").count().orderBy("day").collect()
+    if twice:
+        days = ", ".join(f"{r['day']} ({r['count']} symbols)" for r in twice)
+        warnings.warn(f"splice: both the history and the new days hold {days}", stacklevel=2)
     return stored.select("symbol", "position", "piece", "timestamp_ns", "bid", "ask", "bid_volume", "ask_volume")
 
 

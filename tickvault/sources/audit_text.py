@@ -14,7 +14,15 @@ from .. import schemas
 from ..functions import text as TX
 from ..functions.utc import iso_text
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "emptyValue": "", "nullValue": ""}
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "emptyValue": "",
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def parse_instant(c: str) -> F.Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions import utc
 
 DAILY_SUFFIX = "_ticks_utc.parquet"
 DAILY_COLUMNS = ["symbol", "file_date", "seq"] + schemas.QUOTE_VALUES
@@ -46,22 +47,30 @@ def read_daily_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rows straight from a folder of per-symbol daily Parquet files.
 
     ``folder`` holds one sub-folder per symbol. The file name gives the filed
-    day; ``seq`` is the row's position in its file.
+    day; ``seq`` is the row's position in its file. Times may be stored in
+    micro- or nanoseconds, file by file; reading sets the session's
+    ``spark.sql.legacy.parquet.nanosAsLong``, without which Spark refuses the latter.
     """
-    tick_schema = "timestamp_utc timestamp, bid double, ask double, bid_volume double, ask_volume double"
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    tick_schema = "timestamp_utc bigint, bid double, ask double, bid_volume double, ask_volume double"
     raw = (
         spark.read.schema(tick_schema)
         .option("pathGlobFilter", f"*{DAILY_SUFFIX}")
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
+    # Read as plain numbers, the units are a thousandfold apart: 10^17 is March 1973
+    # in nanoseconds and the year 5138 in microseconds.
+    stored = F.col("timestamp_utc")
+    micros = F.when(F.abs(stored) >= 10**17, utc.floor_div(stored, 1000)).otherwise(stored)
     name = F.col("_metadata.file_name")
     symbol = F.regexp_extract(name, r"^(.*)_[0-9]{4}-[0-9]{2}-[0-9]{2}" + DAILY_SUFFIX.replace(".", r"\.") + "$", 1)
     listing = raw.select(
         symbol.alias("symbol"),
         name.alias("source_file"),
         F.col("_metadata.row_index").alias("seq"),
-        *schemas.QUOTE_VALUES,
+        F.timestamp_micros(micros).alias("timestamp_utc"),
+        *[c for c in schemas.QUOTE_VALUES if c != "timestamp_utc"],
     )
     return read_dailies(listing)
 

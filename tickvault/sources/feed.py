@@ -12,6 +12,8 @@ its hour is lost.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import lzma
 
 import numpy as np
@@ -195,42 +197,50 @@ FETCHED = T.StructType(
 )
 
 
-def _fetcher(base_url: str, attempts: int, timeout: float, backoff: float, pause: float):
-    def fetch_one(url: str) -> tuple[bytes | None, int]:
-        import time
-        import urllib.request
-
-        for attempt in range(attempts):
-            try:
-                with urllib.request.urlopen(url, timeout=timeout) as resp:
-                    body = resp.read()
-                if body:
-                    return body, attempt + 1
-            except OSError:
-                pass
-            if attempt < attempts - 1:
-                time.sleep(backoff * (2**attempt))
-        return None, attempts
+def http_get(timeout: float, headers: dict[str, str] | None = None) -> Callable[[str], bytes]:
+    """A function that returns the body behind a URL."""
+
+    def get(url: str) -> bytes:
+        from urllib.request import Request, urlopen
+
+        with urlopen(Request(url, headers=headers or {}), timeout=timeout) as answer:
+            return answer.read()
+
+    return get
+
+
+def _answer(get: Callable[[str], bytes], url: str) -> bytes | None:
+    """The body, or None for an empty one and for any failure of the request."""
+    try:
+        return get(url) or None
+    except Exception:  # refused, timed out, cut off, malformed: the hour just hasn't arrived
+        return None
+
 
+def _fetch_batches(base_url: str, get: Callable[[str], bytes], attempts: int, backoff: float, pause: float):
     def run(batches):
         import time
 
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            bodies, tries = [], []
-            for p in paths:
-                body, n = fetch_one(f"{base_url.rstrip('/')}/{p}")
-                bodies.append(body)
-                tries.append(n)
-                if pause:
+            urls = [f"{base_url.rstrip('/')}/{p}" for p in batch.column("path").to_pylist()]
+            bodies: dict[int, bytes] = {}
+            tries = dict.fromkeys(range(len(urls)), 0)
+            for sweep in range(attempts):
+                open_hours = [i for i in tries if i not in bodies]
+                if sweep and open_hours:
+                    time.sleep(backoff * 2 ** (sweep - 1))  # one wait for all hours that are still open
+                for i in open_hours:
+                    tries[i] += 1
+                    if body := _answer(get, urls[i]):
+                        bodies[i] = body
                     time.sleep(pause)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("symbol"),
                     batch.column("hour_start").cast(pa.timestamp("us", tz="UTC")),
                     batch.column("path"),
-                    pa.array(bodies, pa.binary()),
-                    pa.array(tries, pa.int32()),
+                    pa.array([bodies.get(i) for i in tries], pa.binary()),
+                    pa.array(tries.values(), pa.int32()),
                 ],
                 names=[f.name for f in FETCHED.fields],
             )
@@ -246,14 +256,18 @@ def fetch_hours(
     timeout: float = 60.0,
     backoff: float = 0.8,
     pause: float = 0.05,
+    headers: dict[str, str] | None = None,
+    get: Callable[[str], bytes] | None = None,
 ) -> DataFrame:
     """Fetch every planned blob from ``base_url``; null content after ``attempts`` failures.
 
     ``concurrency`` partitions fetch in parallel (one request at a time each), which
-    bounds the load on the feed. An error or an empty body is retried with
-    exponential backoff; retries live inside the task so a task retry does not
-    multiply them. Persist the result before decoding so a recomputation never
-    downloads again.
+    bounds the load on the feed. Each partition sweeps over its hours and then again
+    over those that failed or came back empty; the waits between sweeps double and
+    are shared, so hours of a closed market cost no wait of their own. ``headers``
+    go with every request; ``get`` replaces the HTTP request itself. Store the
+    result before decoding, so that a recomputation never downloads again.
     """
     spread = plan.select("symbol", "hour_start", "path").repartition(concurrency, "symbol", "hour_start")
-    return spread.mapInArrow(_fetcher(base_url, attempts, timeout, backoff, pause), FETCHED)
+    get = get or http_get(timeout, headers)
+    return spread.mapInArrow(_fetch_batches(base_url, get, attempts, backoff, pause), FETCHED)
