@@ -27,17 +27,17 @@ from .tables import stage
 ship_with_job(__name__)
 
 #: Labelled rows used for fitting: those with the smallest id hashes.
-MAX_TRAINING_ROWS = 10_000
+MAX_TRAINING_ROWS = 6_000
 FOLDS = 3
 #: Terms that the models see: those whose share of documents differs most between
 #: a category's examples and the rest.
-MAX_TERMS = 1_000
+MAX_TERMS = 500
 MIN_ROWS_OF_TERM = 3
 #: Word beginnings are terms too, so inflected forms share evidence.
 STEM_LENGTHS = (4, 5)
 #: Weight of the squared penalty, and steps of the solver.
 PENALTY = 2e-5
-STEPS = 500
+STEPS = 200
 
 _WORD = re.compile(r"\w+")
 
@@ -72,11 +72,11 @@ def _sigmoid(x):
 def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Penalised logistic regression by accelerated gradient descent; ``x`` starts with a column of ones."""
     # The steepest curvature, by power iteration, gives the longest safe step.
-    way = np.ones(x.shape[1])
+    way = np.ones(x.shape[1], dtype=x.dtype)
     for _ in range(20):
         way = x.T @ (x @ (way / np.linalg.norm(way)))
     step = 1 / (0.3 * float(np.linalg.norm(way)) / len(y) + PENALTY)
-    w = ahead = np.zeros(x.shape[1])
+    w = ahead = np.zeros(x.shape[1], dtype=x.dtype)
     for k in range(STEPS):
         gradient = x.T @ (_sigmoid(x @ ahead) - y) / len(y) + PENALTY * ahead
         before, w = w, ahead - step * gradient
@@ -129,17 +129,17 @@ def train_chain(
     known = F.array(*map(F.lit, vocabulary)) if vocabulary else F.array().cast("array<string>")
     sample = rows.withColumn("_terms", F.array_intersect("_terms", known)).orderBy("_h").limit(max_rows).collect()
     index = {t: i for i, t in enumerate(vocabulary)}
-    x = np.zeros((len(sample), 1 + len(index)))
+    x = np.zeros((len(sample), 1 + len(index)), dtype=np.float32)
     x[:, 0] = 1
     for i, row in enumerate(sample):
         x[i, [1 + index[t] for t in row["_terms"]]] = 1
     fold = np.arange(len(sample)) % FOLDS
     weights = []
     for k, category in enumerate(categories):
-        y = np.array([row[category] for row in sample])
+        y = np.array([row[category] for row in sample], dtype=np.float32)
         weights.append(_fit(x, y))
         if k + 1 < len(categories):
-            unseen = np.zeros(len(y))
+            unseen = np.zeros(len(y), dtype=np.float32)
             for f in range(FOLDS):
                 if (fold != f).any():
                     unseen[fold == f] = _sigmoid(x[fold == f] @ _fit(x[fold != f], y[fold != f]))
