@@ -35,7 +35,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 #: they make the first two categories of the chain.
 NAME_CALLING = ["idiot", "moron", "loser", "clown", "scum"]
 CONTEMPT = ["stupid", "pathetic", "worthless", "disgusting", "trash"]
-TOXIC_FROM = 0.5
+#: Below one half: a missed toxic text costs more than a second look.
+TOXIC_FROM = 0.3
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ToxicityChain:

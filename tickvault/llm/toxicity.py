@@ -27,7 +27,7 @@ from .tables import stage
 ship_with_job(__name__)
 
 #: Labelled rows used for fitting: those with the smallest id hashes.
-MAX_TRAINING_ROWS = 6_000
+MAX_TRAINING_ROWS = 10_000
 FOLDS = 3
 #: Terms that the models see: those whose share of documents differs most between
 #: a category's examples and the rest.
@@ -37,7 +37,7 @@ MIN_ROWS_OF_TERM = 3
 STEM_LENGTHS = (4, 5)
 #: Weight of the squared penalty, and steps of the solver.
 PENALTY = 2e-5
-STEPS = 200
+STEPS = 100
 
 _WORD = re.compile(r"\w+")
 
@@ -71,6 +71,9 @@ def _sigmoid(x):
 
 def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Penalised logistic regression by accelerated gradient descent; ``x`` starts with a column of ones."""
+    # Rare terms are stretched to the size of common ones, or they would hardly move.
+    stretch = 1 / np.maximum(np.sqrt((x * x).mean(axis=0)), 0.02).astype(x.dtype)
+    x = x * stretch
     # The steepest curvature, by power iteration, gives the longest safe step.
     way = np.ones(x.shape[1], dtype=x.dtype)
     for _ in range(20):
@@ -81,7 +84,7 @@ def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         gradient = x.T @ (_sigmoid(x @ ahead) - y) / len(y) + PENALTY * ahead
         before, w = w, ahead - step * gradient
         ahead = w + k / (k + 3) * (w - before)
-    return w
+    return w * stretch
 
 
 def _telling_terms(rows: DataFrame, categories: list[str]) -> list[str]:
