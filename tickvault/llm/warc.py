@@ -30,12 +30,18 @@ RECORDS_PER_FILE = 2_000
 
 
 def _base32(sha1: Column) -> Column:
-    def letter(i: Column) -> Column:
-        bits = F.conv(F.substring(sha1, F.floor(i / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("int")
+    """Base32 of a hex SHA-1: every five hex digits are four letters."""
+
+    def letter(digits: Column, i: Column) -> Column:
+        bits = F.conv(F.substring(digits, F.floor(i / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("int")
         below = F.element_at(F.array(*(F.lit(1 << n) for n in (15, 10, 5, 0))), i % 4 + 1)
         return F.substring(F.lit(BASE32), F.floor(bits / below).cast("int") % 32 + 1, F.lit(1))
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), letter), "")
+    def letters(digits: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: letter(digits, i)), "")
+
+    # As an array element the digest is computed once, not once per letter.
+    return F.transform(F.array(sha1), letters)[0]
 
 
 def _record_id(page: Column) -> Column:
