@@ -109,8 +109,7 @@ def deduplicated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page without repeating payloads, and list the records read back."""
     path = new_work_dir(spark, "web-archive")
     warc.write_archives(read_table(spark, data_dir, "pages"), path, date="2025-01-01T00:00:00Z")
-    records = warc.resolve_revisits(warc.read_archives(spark, path))
-    return records.select(
+    return warc.read_archives(spark, path).select(
         F.col("page").cast("long").alias("page_id"),
         F.col("bytes").alias("payload_bytes"),
         F.col("digest").alias("payload_digest"),

@@ -30,18 +30,9 @@ RECORDS_PER_FILE = 2_000
 
 
 def _base32(sha1: Column) -> Column:
-    """Base32 of a hex SHA-1: every five hex digits are four letters."""
-
-    def letter(digits: Column, i: Column) -> Column:
-        bits = F.conv(F.substring(digits, F.floor(i / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("int")
-        below = F.element_at(F.array(*(F.lit(1 << n) for n in (15, 10, 5, 0))), i % 4 + 1)
-        return F.substring(F.lit(BASE32), F.floor(bits / below).cast("int") % 32 + 1, F.lit(1))
-
-    def letters(digits: Column) -> Column:
-        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: letter(digits, i)), "")
-
-    # As an array element the digest is computed once, not once per letter.
-    return F.transform(F.array(sha1), letters)[0]
+    """Base32 of a hex SHA-1, piece by piece, as a long holds twelve letters."""
+    pieces = [F.lpad(F.conv(F.substring(sha1, at, n), 16, 32), n * 4 // 5, "0") for at, n in ((1, 15), (16, 15), (31, 10))]
+    return F.translate(F.concat(*pieces), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
 
 def _record_id(page: Column) -> Column:
@@ -96,6 +87,7 @@ def write_archives(
         _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _field("WARC-Profile", F.when(again, SAME_PAYLOAD)),
         _field("WARC-Refers-To", F.when(again, _record_id(F.col("original")))),
+        _field("Refers-To-Page-ID", F.col("original")),
         _field("Page-ID", F.col("page")),
         _field("Content-Type", F.lit("application/http; msgtype=response")),
         _field("Content-Length", F.octet_length("block")),
@@ -118,7 +110,7 @@ def parse_records(file: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], byt
         yield fields, file.read(int(fields["content-length"]))
 
 
-_RECORDS = "page string, url string, type string, digest string, bytes long, id string, refers string, payload binary"
+_RECORDS = "page string, url string, type string, digest string, bytes long, id string, refers string, original string, payload binary"
 
 
 def _read_batches(with_payload: bool):
@@ -128,7 +120,7 @@ def _read_batches(with_payload: bool):
                 found = []
                 with gzip.open(io.BytesIO(content.as_py())) as file:
                     for fields, block in parse_records(file):
-                        payload = block.partition(b"\r\n\r\n")[2]
+                        http, _, payload = block.partition(b"\r\n\r\n")
                         response = fields["warc-type"] == "response"
                         digest = fields["warc-payload-digest"].removeprefix("sha1:")
                         if response and b32encode(hashlib.sha1(payload).digest()).decode() != digest:
@@ -139,9 +131,10 @@ def _read_batches(with_payload: bool):
                                 "url": fields.get("warc-target-uri"),
                                 "type": fields["warc-type"],
                                 "digest": digest,
-                                "bytes": len(payload) if response else None,
+                                "bytes": len(payload) if response else int(http.rpartition(b":")[2]),
                                 "id": fields["warc-record-id"],
                                 "refers": fields.get("warc-refers-to"),
+                                "original": fields.get("refers-to-page-id"),
                                 "payload": payload if with_payload and response else None,
                             }
                         )
@@ -159,18 +152,18 @@ _ARROW = pa.schema(
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:
-    """Records of the archives below ``path``; payload digests of responses are verified."""
+    """Records of the archives below ``path``; payload digests of responses are verified.
+
+    ``bytes`` is the length of the full payload. A revisit keeps the HTTP header of
+    its page and names its ``original`` page, so neither needs a join.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     return files.mapInArrow(_read_batches(with_payload), _RECORDS)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """``records`` with each revisit's ``original`` page, length and payload, taken from the response it refers to."""
-    responses = records.where(F.col("type") == "response").select(
-        F.col("id").alias("refers"), F.col("page").alias("original"), F.col("bytes").alias("_bytes"), F.col("payload").alias("_payload")
-    )
+    """``records`` read with payloads, where each revisit has the payload of the response it refers to."""
+    responses = records.where(F.col("type") == "response").select(F.col("id").alias("refers"), F.col("payload").alias("_payload"))
     # Rows that repeated a page id share a record id; any of them holds the payload.
     joined = records.join(responses.dropDuplicates(["refers"]), "refers", "left")
-    return joined.withColumns({"bytes": F.coalesce("bytes", "_bytes"), "payload": F.coalesce("payload", "_payload")}).drop(
-        "_bytes", "_payload"
-    )
+    return joined.withColumn("payload", F.coalesce("payload", "_payload")).drop("_payload")
