@@ -24,11 +24,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("toxicity.toxic") < jobs.TOXIC_FROM).select(docs.columns)
 
 
+def _by_content(docs: DataFrame) -> DataFrame:
+    """(_row, _doc): every document as one struct, known by a hash of its content.
+
+    Ids may be null or repeated, so the stages that join don't rely on them.
+    """
+    doc = F.struct(*docs.columns)
+    return docs.select(F.xxhash64(doc).alias("_row"), doc.alias("_doc"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs)
-    copies = stage(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "near-duplicates")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group; rows equal in every column are one document."""
+    rows = _by_content(docs)
+    groups = simhash.near_duplicate_groups(rows, id_col="_row", text_col="_doc.text")
+    marks = groups.groupBy("_row", "component_id").agg((F.count(F.lit(1)) > 1).alias("_repeated"))
+    marks = marks.withColumn("_copy", F.col("_row") != F.col("component_id")).drop("component_id")
+    marked = rows.join(stage(marks.where("_copy or _repeated"), "near-duplicates"), "_row", "left")
+    single = marked.where(F.col("_copy").isNull()).select("_doc.*")
+    return single.unionByName(marked.where(~F.col("_copy")).select("_doc.*").distinct())
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +55,17 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with how many ``copies`` of each."""
-    mix = mixing.mix_sources(docs).where(F.col("copies") > 0)
-    return docs.join(stage(mix, "source-mix"), "doc_id")
+    """The documents that the mix takes, with how many ``copies`` of each.
+
+    Rows equal in every column come once, with the copies of all of them. A column
+    named ``copies`` is replaced.
+    """
+    rows = _by_content(docs.drop("copies"))
+    mix = mixing.mix_sources(rows, id_col="_row", text_col="_doc.text", source_col="_doc.source").groupBy("_row")
+    mix = mix.agg(F.sum("copies").alias("copies"), (F.count(F.lit(1)) > 1).alias("_repeated")).where(F.col("copies") > 0)
+    taken = rows.join(stage(mix, "source-mix"), "_row")
+    single = taken.where(~F.col("_repeated")).select("_doc.*", "copies")
+    return single.unionByName(taken.where("_repeated").select("_doc.*", "copies").distinct())
 
 
 STAGES = [

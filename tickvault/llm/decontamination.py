@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..workers import ship_with_job
-from .tables import text_bytes
+from .tables import numbered_columns, text_bytes
 
 ship_with_job(__name__)
 
@@ -290,6 +290,7 @@ def remove_contamination(
     Documents of which more than ``max_share`` of all words are hit are dropped;
     all others keep their row and every other column.
     """
-    rows = docs.withColumn("_text", text_bytes(text_col))
+    plain, text = numbered_columns(docs, text_col)
+    rows = plain.withColumn("_text", text_bytes(text))
     found = _scanned(rows, benchmark, item_col, item_text_col, window, keep_text=False)
-    return found.mapInArrow(_cut_batches(text_col, docs.columns, min_words, max_share), docs.schema)
+    return found.mapInArrow(_cut_batches(text, plain.columns, min_words, max_share), plain.schema).toDF(*docs.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .spans import labelled, replace_spans, with_spans
-from .tables import stage
+from .tables import numbered_columns, stage
 
 _LOCAL = "A-Za-z0-9._%+-"
 EMAIL = rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -138,8 +138,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Null text counts as empty; repeated rows are kept and counted; an empty table
     stays empty. Terms found inside a direct identifier are not reported again.
-    Columns named ``identifiers``, ``personal`` or with a leading underscore must
-    not exist in ``docs``.
+    Columns named ``identifiers`` or ``personal`` are replaced; names with a leading
+    underscore are reserved.
     """
     rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
     found = with_identifiers(rows, text_col, "identifiers")
@@ -169,5 +169,7 @@ def _stand_in(s: Column) -> Column:
 
 def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data replaced in the text; every row and other column stays."""
-    found = find_personal_data(docs, text_col)
-    return found.withColumn(text_col, replace_spans(F.col(text_col), F.col("personal"), _stand_in)).select(docs.columns)
+    plain, text = numbered_columns(docs, text_col)
+    found = find_personal_data(plain, text)
+    clean = found.withColumn(text, replace_spans(F.col(text), F.col("personal"), _stand_in))
+    return clean.select(plain.columns).toDF(*docs.columns)

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir, table_path, target_partitions
 
-__all__ = ["read_table", "stage", "text_bytes", "target_partitions"]
-
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+__all__ = ["read_table", "numbered_columns", "stage", "text_bytes", "target_partitions"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +25,12 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered_columns(df: DataFrame, column: str) -> tuple[DataFrame, str]:
+    """``df`` with its columns named c0, c1, ..., so that added ones can't clash, and the new name of ``column``."""
+    names = [f"c{i}" for i in range(len(df.columns))]
+    return df.toDF(*names), names[df.columns.index(column)]
+
+
 def text_bytes(column: str):
     """A text column as UTF-8 bytes; null counts as empty text."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
