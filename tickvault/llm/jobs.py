@@ -41,8 +41,10 @@ TOXIC_FROM = 0.3
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ToxicityChain:
     """The chain name-calling -> contempt -> toxic, fitted on the labelled documents."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    labelled = read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    # Choosing the training ids first keeps all other texts out of the join.
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").dropna()
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "toxic").limit(toxicity.MAX_TRAINING_ROWS)
+    labelled = read_table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     says = lambda words: F.coalesce(F.lower("text").rlike(rf"\b(?:{'|'.join(words)})\b"), F.lit(False)).cast("int")
     labelled = labelled.withColumns(
         {"name_calling": F.col("toxic") * says(NAME_CALLING), "contempt": F.col("toxic") * says(CONTEMPT)}
