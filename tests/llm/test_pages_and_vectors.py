@@ -34,6 +34,16 @@ def test_archive_round_trip(spark):
     assert records[4].digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"  # of no bytes
 
 
+def test_archive_keeps_every_payload_of_a_repeated_page_id(spark):
+    rows = [(1, "u", "first"), (2, "u", "first"), (2, "u", "second"), (3, "u", "second"), (4, "u", "third"), (4, "u", "fourth"), (5, "u", "third"), (6, "u", "fourth")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    path = new_work_dir(spark, "archive-test")
+    warc.write_archives(pages, path, date="2025-01-01T00:00:00Z")
+    records = warc.resolve_revisits(warc.read_archives(spark, path, with_payload=True)).collect()
+    assert sorted((int(r.page), bytes(r.payload).decode()) for r in records) == sorted((i, html) for i, _, html in rows)
+    assert sorted((int(r.page), r.original) for r in records if r.type == "revisit") == [(2, "1"), (3, "2"), (5, "4"), (6, "4")]
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(1500, 12)).astype(np.float32)

@@ -35,8 +35,9 @@ def _base32(sha1: Column) -> Column:
     return F.translate(F.concat(*pieces), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
 
-def _record_id(page: Column) -> Column:
-    h = F.md5(F.coalesce(page.cast("string"), F.lit("")))
+def _record_id(page: Column, digest: Column) -> Column:
+    """An id for a page with this payload, as one page id can come with several payloads."""
+    h = F.md5(F.concat(digest, F.lit(" "), F.coalesce(page.cast("string"), F.lit(""))))
     parts = [F.substring(h, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
@@ -64,29 +65,27 @@ def write_archives(
     """
     html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), html.alias("html"))
-    headers = rows.select("page", F.octet_length("html").alias("bytes"), F.sha1(F.col("html").cast("binary")).alias("digest"))
-    headers = stage(headers, "payload-headers")
+    rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
+    headers = stage(rows.select("page", F.octet_length("html").alias("bytes"), "digest"), "payload-headers")
     revisits = headers.join(originals(headers, min_bytes), "digest").where(F.col("page") != F.col("original"))
-    revisits = stage(revisits.select("page", "original").distinct(), "payload-revisits")
-    rows = rows.join(revisits, "page", "left")
+    revisits = stage(revisits.select("page", "digest", "original").distinct(), "payload-revisits")
+    rows = rows.join(revisits, ["page", "digest"], "left")
     again = F.col("original").isNotNull()
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
         F.octet_length("html").cast("string"),
         F.lit(CRLF + CRLF),
     )
-    rows = rows.withColumn("digest", _base32(F.sha1(F.col("html").cast("binary")))).withColumn(
-        "block", F.when(again, http).otherwise(F.concat(http, F.col("html")))
-    )
+    rows = rows.withColumn("block", F.when(again, http).otherwise(F.concat(http, F.col("html"))))
     record = F.concat(
         F.lit(f"WARC/1.1{CRLF}"),
         _field("WARC-Type", F.when(again, "revisit").otherwise("response")),
-        _field("WARC-Record-ID", _record_id(F.col("page"))),
+        _field("WARC-Record-ID", _record_id(F.col("page"), F.col("digest"))),
         _field("WARC-Date", F.lit(date)),
         _field("WARC-Target-URI", F.col("url")),
-        _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
+        _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), _base32(F.col("digest")))),
         _field("WARC-Profile", F.when(again, SAME_PAYLOAD)),
-        _field("WARC-Refers-To", F.when(again, _record_id(F.col("original")))),
+        _field("WARC-Refers-To", F.when(again, _record_id(F.col("original"), F.col("digest")))),
         _field("Refers-To-Page-ID", F.col("original")),
         _field("Page-ID", F.col("page")),
         _field("Content-Type", F.lit("application/http; msgtype=response")),
@@ -164,6 +163,6 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """``records`` read with payloads, where each revisit has the payload of the response it refers to."""
     responses = records.where(F.col("type") == "response").select(F.col("id").alias("refers"), F.col("payload").alias("_payload"))
-    # Rows that repeated a page id share a record id; any of them holds the payload.
+    # Rows that repeated a page id and its payload share a record id; any of them holds the payload.
     joined = records.join(responses.dropDuplicates(["refers"]), "refers", "left")
     return joined.withColumn("payload", F.coalesce("payload", "_payload")).drop("_payload")
