@@ -123,6 +123,21 @@ def test_terms_that_disclose_a_value_are_removed(spark):
     assert clean[10] == texts[10]
 
 
+def test_terms_are_judged_by_documents(spark):
+    # Invented people and addresses.
+    signed = "with the very best regards from Zorblax zor@blax.example open on all days until late"
+    texts = [f"server m{i}a m{i}b ops@blax.example" for i in range(40)]
+    texts = [" ".join(texts)] + [f"the server of room {i} is up with all days open until late" for i in range(40)]
+    texts += [f"mail number {i}, {signed}" for i in range(5)]
+    texts += ["ask Quimbly at qui@mbly.example", "room of Quimbly, qui@mbly.example, is open"]
+    texts += ["copied Vexnar vex@nar.example"] * 4
+    clean = [r.text for r in personal_data.redact_personal_data(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert clean[1:41] == texts[1:41]
+    assert all("Zorblax" not in t for t in clean[41:46])
+    assert all("Quimbly" not in t for t in clean[46:48])
+    assert clean[48:] == ["copied Vexnar [email]"] * 4
+
+
 def test_secrets_by_ownership(spark):
     # Invented credentials.
     shared, own = "0123456789abcdef0123", "q1w2e3r4t5y6u7"

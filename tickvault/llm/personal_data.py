@@ -4,7 +4,7 @@ sanitisation of the terms that give them away.
 A term next to a protected value tells something about it when the two keep
 meeting: log2 P(value | term) / P(value) bits. Set against the -log2 P(value) bits
 that single the value out, this is the share of its identity that the term
-discloses. Counts cover the whole corpus. Terms above the lower threshold are
+discloses. All counts are of documents, over the whole corpus. Terms above the lower threshold are
 generalised, terms above the upper one removed, wherever they occur.
 """
 
@@ -27,8 +27,6 @@ KINDS = ["email", "ip", "card", "phone"]
 
 #: Words before and after a protected value that count as its context.
 CONTEXT_WORDS = 5
-#: Different contexts in which a term must accompany the same value.
-MIN_CONTEXTS = 3
 GENERALISE_AT = 0.75
 REMOVE_AT = 0.9
 TERM = r"[\p{L}\p{N}]{3,}+"
@@ -90,27 +88,26 @@ def _context_terms(text: Column, s: Column) -> Column:
 def disclosing_terms(docs: DataFrame, text_col: str, found_col: str, row_col: str) -> DataFrame:
     """(row, terms) for rows with terms that disclose a protected value; terms are {term, removed}.
 
-    Copies of a passage are one context, so they are no evidence by themselves.
+    A term is judged once it accompanies the same value in two different texts;
+    copies of one text are no evidence by themselves.
     """
     text = F.col(text_col)
+    value = lambda s: F.xxhash64(s["kind"], s["value"]).cast("string")
+    beside = lambda s: F.transform(_context_terms(text, s), lambda term: F.concat(value(s), F.lit(" "), term))
+    # Each document holds a value, or a value with a term, once, however often it repeats them.
     contexts = docs.where(F.size(found_col) > 0).select(
-        row_col,
-        F.explode(
-            F.transform(
-                found_col,
-                lambda s: F.struct(F.xxhash64(s["kind"], s["value"]).alias("value"), _context_terms(text, s).alias("terms")),
-            )
-        ).alias("c"),
+        F.xxhash64(text).alias("text"),
+        F.array_distinct(F.transform(found_col, value)).alias("values"),
+        F.array_distinct(F.flatten(F.transform(found_col, beside))).alias("pairs"),
     )
-    contexts = stage(contexts.select(row_col, "c.value", "c.terms"), "identifier-contexts")
-    holding = contexts.select("value", row_col).distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
+    contexts = stage(contexts, "identifier-contexts")
+    holding = contexts.select(F.explode("values").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
     pairs = (
-        contexts.groupBy("value", "terms")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("value", "n", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("value", "term")
-        .agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n_both"))
-        .where(F.col("contexts") >= MIN_CONTEXTS)
+        contexts.select("text", F.explode("pairs").alias("pair"))
+        .groupBy("pair")
+        .agg(F.count(F.lit(1)).alias("n_both"), F.min("text").alias("first"), F.max("text").alias("last"))
+        .where(F.col("first") < F.col("last"))
+        .select(F.substring_index("pair", " ", 1).alias("value"), F.substring_index("pair", " ", -1).alias("term"), "n_both")
     )
     pairs = stage(pairs.join(holding, "value"), "accompanying-terms")
     # Only words that accompany some value are counted over the corpus.
