@@ -150,6 +150,19 @@ def test_secrets_by_ownership(spark):
     assert status[0] == ["example"] and status[3] == ["live"]
 
 
+def test_bare_mentions_count_as_holders_and_repeats(spark):
+    # Invented credentials.
+    example, own, wordy = "x9y8z7w6v5u4t3", "q1w2e3r4t5y6u7==", "correcthorsebattery"
+    texts = [f"token = {example}", *(f"{i} says {example} too" for i in range(3))]
+    texts += [f"secret: {own}", f"export DB_KEY={own}", f"password={wordy}", f"it was {wordy}."]
+    found = secret_scan.find_secrets(docs(spark, texts, ["a", "b", "c", "d", "e", "e", "f", "f"]))
+    status = {r.doc_id: [(s.kind, s.status, s.n_owners) for s in r.secrets] for r in found.collect()}
+    assert status == {
+        0: [("assign", "example", 4)], 1: [], 2: [], 3: [],
+        4: [("assign", "live", 1)], 5: [("repeat", "live", 1)], 6: [("assign", "live", 1)], 7: [("repeat", "live", 1)],
+    }
+
+
 def test_toxicity_chain_on_held_out_rows(spark):
     # Nonsense words stand in for insults.
     rng = random.Random(1)

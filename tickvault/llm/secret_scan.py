@@ -1,8 +1,8 @@
 """Secrets in text, told apart by who holds them across the corpus.
 
 Patterns propose candidates. Each candidate's hash is then counted over distinct
-owners and repositories: a value that many owners share is a copied example, one
-that a single owner holds looks live. Values of live credentials are finally looked
+owners and repositories, wherever the value stands: one that many owners hold is a
+copied example, one that a single owner uses as a credential looks live. Values of live credentials are finally looked
 for in all texts, also where nothing around them names them as a secret.
 """
 
@@ -19,18 +19,20 @@ _VALUE = "A-Za-z0-9+/_.=-"
 ASSIGN = rf"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([{_VALUE}]++)"""
 ACCESS = r"AKIA[A-Z0-9]++"
 HEX = r"[0-9a-f]{16,}+"
-#: A bare word that could repeat a credential: long, and holding a digit.
-BARE = rf"(?<![{_VALUE}])(?=[A-Za-z+/_.=-]*+[0-9])[{_VALUE}]{{12,}}+"
+#: A bare word that is long enough to repeat a credential.
+BARE = rf"(?<![{_VALUE}])[{_VALUE}]{{12,}}+"
+#: The name in front of a value, as in DB_KEY=value; values themselves can end with "=".
+NAME = "^.*=(?=[^=]{12})"
 
 KINDS = ["assign", "access", "hex"]
-#: From this many owners on, a value is a copied example.
+#: From this many owners on, with or without a word that names it, a value is a copied example.
 EXAMPLE_OWNERS = 3
 
 
 def _value(s: Column) -> Column:
-    """The credential in a span: the assigned value, without a full stop that ends a sentence."""
+    """The credential in a span: the assigned value, without a name or a full stop that ends a sentence."""
     value = F.when(s["kind"] == "assign", F.regexp_extract(s["value"], ASSIGN, 1)).otherwise(s["value"])
-    return F.regexp_replace(value, "[.]+$", "")
+    return F.regexp_replace(F.regexp_replace(value, "[.]+$", ""), NAME, "")
 
 
 def with_candidates(docs: DataFrame, text_col: str) -> DataFrame:
@@ -43,7 +45,7 @@ def with_candidates(docs: DataFrame, text_col: str) -> DataFrame:
             "_assign": (ASSIGN, text.rlike(r"(?i)(?:pass|secret|token|api_?key)")),
             "_access": (ACCESS, text.contains("AKIA")),
             "_hex": (HEX, text.isNotNull()),
-            "_word": (BARE, text.rlike("[0-9]")),
+            "_word": (BARE, text.isNotNull()),
         },
     )
     kept = {
@@ -60,14 +62,24 @@ def with_candidates(docs: DataFrame, text_col: str) -> DataFrame:
 def exposure(mentions: DataFrame) -> DataFrame:
     """Per credential hash: distinct repositories and owners, and ``example``, ``shared`` or ``live``.
 
-    ``mentions`` holds ``hash``, ``owner`` and ``repository``; they are counted per
+    ``mentions`` holds ``hash``, ``owner``, ``repository`` and ``kind``. All mentions
+    count towards an example; a value is shared once several owners use it as a
+    credential, so a bare repeat elsewhere leaves it live. Mentions are counted per
     repository first, so a value copied millions of times reaches one task as few rows.
     """
-    per_repository = mentions.groupBy("hash", "owner", "repository").agg(F.count(F.lit(1)).alias("n"))
-    held = per_repository.groupBy("hash").agg(
-        F.count(F.lit(1)).alias("n_repositories"), F.count_distinct("owner").alias("n_owners"), F.sum("n").alias("n_copies")
+    per_repository = mentions.groupBy("hash", "owner", "repository").agg(
+        F.count(F.lit(1)).alias("n"), F.max((F.col("kind") != "repeat").cast("int")).alias("uses")
     )
-    status = F.when(F.col("n_owners") >= EXAMPLE_OWNERS, "example").when(F.col("n_owners") > 1, "shared").otherwise("live")
+    per_owner = per_repository.groupBy("hash", "owner").agg(
+        F.count(F.lit(1)).alias("repositories"), F.sum("n").alias("n"), F.max("uses").alias("uses")
+    )
+    held = per_owner.groupBy("hash").agg(
+        F.sum("repositories").alias("n_repositories"),
+        F.count(F.lit(1)).alias("n_owners"),
+        F.sum("n").alias("n_copies"),
+        F.sum("uses").alias("n_users"),
+    )
+    status = F.when(F.col("n_owners") >= EXAMPLE_OWNERS, "example").when(F.col("n_users") > 1, "shared").otherwise("live")
     return held.withColumn("status", status)
 
 
@@ -110,9 +122,11 @@ def find_secrets(
         "secret-candidates",
     )
     direct = found.select("_row", "owner", "repository", F.inline("direct"))
-    known = stage(exposure(direct), "secret-exposure")
-    spans = direct.unionByName(found.select("_row", "owner", "repository", F.inline("bare")))
-    judged = spans.join(known, "hash").where((F.col("kind") != "repeat") | (F.col("status") == "live"))
+    bare = found.select("_row", "owner", "repository", F.inline("bare"))
+    candidates = stage(direct.select("hash").distinct(), "secret-hashes")
+    mentions = stage(direct.unionByName(bare.join(candidates, "hash", "left_semi")), "secret-mentions")
+    known = stage(exposure(mentions), "secret-exposure")
+    judged = mentions.join(known, "hash").where((F.col("kind") != "repeat") | (F.col("status") == "live"))
     per_row = judged.groupBy("_row").agg(
         F.array_sort(F.collect_list(F.struct("start", "order", "end", "kind", "status", "n_owners"))).alias("secrets")
     )
