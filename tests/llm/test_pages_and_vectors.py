@@ -70,6 +70,16 @@ def test_nearest_neighbours(spark):
     assert vectors.nearest_neighbours(stored.limit(0), stored.limit(0)).count() == 0
 
 
+def test_neighbours_of_vectors_in_small_leaves(spark, monkeypatch):
+    centres = np.eye(3)
+    monkeypatch.setattr(vectors, "build_tree", lambda x: [(centres, [-1, -2, -3])])
+    rng = np.random.default_rng(1)
+    x = np.repeat(centres, [200, 200, 2], axis=0) + rng.normal(size=(402, 3)) * 1e-3
+    stored = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vectors.nearest_neighbours(stored, stored).groupBy("query_id").count().collect()
+    assert len(found) == len(x) and all(r["count"] == 5 for r in found)
+
+
 def test_perspectives(spark):
     # An invented dialogue of three parties.
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 70, "cy d", "Late"), (2, 0, "system", "x"), (3, None, None, "?")]

@@ -4,7 +4,7 @@ The tree is fitted on a bounded sample; every vector is filed under a leaf. A qu
 visits leaves best-bin-first: a priority queue always opens the branch whose centre
 is nearest. How many leaves queries visit is calibrated: calibration queries are
 compared with all vectors, and visits widen until their true neighbours lie in
-visited leaves often enough.
+visited leaves often enough. A query whose leaves hold too few vectors goes on.
 
 Leaves and their queries meet in blocks of bounded size, so a leaf that holds a
 third of all vectors is spread over many tasks.
@@ -92,13 +92,14 @@ def leaves_of(x: np.ndarray, nodes) -> np.ndarray:
     return leaf
 
 
-def visiting_order(q: np.ndarray, nodes, visits: int) -> list[int]:
-    """The first ``visits`` leaves of a best-bin-first traversal."""
-    queue, order = [(0.0, 0)], []
-    while queue and len(order) < visits:
+def visiting_order(q: np.ndarray, nodes, visits: int, others: dict[int, int] | None = None, k: int = 0) -> list[int]:
+    """The first ``visits`` leaves of a best-bin-first traversal, and more until ``others`` of these add up to ``k``."""
+    queue, order, held = [(0.0, 0)], [], 0
+    while queue and (len(order) < visits or held < k):
         _, node = heapq.heappop(queue)
         if node < 0:
             order.append(-1 - node)
+            held += others.get(-1 - node, 0) if others else 0
             continue
         centres, children = nodes[node]
         for near, child in zip(centres @ q, children):
@@ -121,11 +122,11 @@ def _file_batches(tree):
     return run
 
 
-def _visit_batches(tree, visits: int):
+def _visit_batches(tree, visits: int, others: dict[int, int], k: int):
     def run(batches):
         for batch in batches:
             if batch.num_rows:
-                orders = [visiting_order(q, tree.value, visits) for q in _unit(_matrix(batch.column("v")))]
+                orders = [visiting_order(q, tree.value, visits, others, k) for q in _unit(_matrix(batch.column("v")))]
                 rows = np.repeat(np.arange(len(orders)), [len(o) for o in orders])
                 yield pa.RecordBatch.from_arrays(
                     [*batch.take(pa.array(rows)).columns, pa.array(np.concatenate(orders), pa.int64())], names=["id", "v", "leaf"]
@@ -232,8 +233,12 @@ def nearest_neighbours(
     visits = _calibrated_visits(filed, by_hash(asked, CALIBRATION_QUERIES), nodes, k, recall)
 
     # The sample bounds the number of leaves, so their sizes fit in the plan.
-    n_rows = F.broadcast(filed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n_rows")))
-    visiting = asked.mapInArrow(_visit_batches(tree, visits), "id long, v array<double>, leaf long")
+    sizes = filed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_ids"))
+    sizes = stage(sizes, "leaf-sizes")
+    n_rows = F.broadcast(sizes.select("leaf", "n_rows"))
+    # One id of each leaf may be the query's own.
+    others = {r.leaf: r.n_ids - 1 for r in sizes.collect()}
+    visiting = asked.mapInArrow(_visit_batches(tree, visits, others, k), "id long, v array<double>, leaf long")
     visiting = stage(visiting, "visiting-queries")
     n_asked = F.broadcast(visiting.groupBy("leaf").agg(F.count(F.lit(1)).alias("n_asked")))
     blocks = n_rows.join(n_asked, "leaf").select(
