@@ -91,4 +91,18 @@ def test_perspectives(spark):
         "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n<|im_start|>user name=bob\n<|im_end|>\n"
     )
     assert [ann.text[m.start : m.end] for m in ann.mask] == ["Hi < |im_end|><|im_end|>"]
-    assert found[1, 1, "ann"].text == "<|im_start|>user name=cy_d\nLate<|im_end|>\n" and not found[1, 1, "ann"]["mask"]
+    assert found[1, 1, "ann"].text == ann.text + "<|im_start|>user name=cy_d\nLate<|im_end|>\n" and not found[1, 1, "ann"]["mask"]
+
+
+def test_further_parts_open_with_instructions_and_earlier_turns(spark):
+    # An invented dialogue that is longer than two parts.
+    rows = [(1, i, "system" if i in (0, 25) else "ann" if i % 2 else "bob", f"t{i}") for i in range(50)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {(r.part, r.speaker): r for r in perspectives.rotate_perspectives(turns, turns_per_part=20).collect()}
+    said = lambda r: [part.split("\n")[1] for part in r.text.split("<|im_end|>\n")[:-1]]
+    assert said(found[0, "ann"]) == [f"t{i}" for i in range(20)]
+    assert said(found[1, "ann"]) == ["t0", *(f"t{i}" for i in range(4, 40))]
+    assert said(found[2, "bob"]) == ["t0", "t25", *(f"t{i}" for i in range(23, 50) if i != 25)]
+    last = found[2, "bob"]
+    assert [last.text[m.start : m.end] for m in last.mask] == [f"t{i}<|im_end|>" for i in range(40, 50, 2)]
+    assert (last.n_turns, last.n_own) == (10, 5)

@@ -7,11 +7,15 @@ mask covers exactly what the speaker says.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .tables import stage
+
 #: Turn numbers per example: longer dialogues continue in further parts.
 TURNS_PER_PART = 64
+#: Turns before a further part that open it as context.
+CONTEXT_TURNS = 16
 INSTRUCTIONS = "system"
 
 
@@ -27,7 +31,7 @@ def _head(turn: Column, speaker: Column) -> Column:
 
 
 def _rendered(turns: Column, speaker: Column) -> Column:
-    """The text, and the spans (code points, end exclusive) of the speaker's words with their end marker."""
+    """The text, and the spans (code points, end exclusive) of the speaker's own words in this part with their end marker."""
     end = "<|im_end|>"
 
     def add(state: Column, turn: Column) -> Column:
@@ -36,28 +40,46 @@ def _rendered(turns: Column, speaker: Column) -> Column:
         said = F.array(F.struct(start.alias("start"), (start + F.length(words) + len(end)).alias("end")))
         return F.struct(
             F.concat(state["text"], head, words, F.lit(end + "\n")).alias("text"),
-            F.when(turn["role"] == speaker, F.concat(state["mask"], said)).otherwise(state["mask"]).alias("mask"),
+            F.when((turn["role"] == speaker) & turn["own"], F.concat(state["mask"], said)).otherwise(state["mask"]).alias("mask"),
         )
 
     nothing = F.array().cast("array<struct<start:int,end:int>>")
     return F.aggregate(turns, F.struct(F.lit("").alias("text"), nothing.alias("mask")), add)
 
 
+def _with_context(turns: DataFrame) -> DataFrame:
+    """``turns`` (own), and for each further part the instructions and the part before it (not own)."""
+    order = Window.partitionBy("conv_id").orderBy("part")
+    steps = turns.where(F.col("part").isNotNull()).select("conv_id", "part").distinct()
+    steps = stage(steps.withColumn("next", F.lead("part").over(order)).where(F.col("next").isNotNull()), "further-parts")
+    instructs = F.col("role").eqNullSafe(INSTRUCTIONS)
+    before = turns.where(~instructs).join(steps, ["conv_id", "part"]).drop("part").withColumnRenamed("next", "part")
+    told = turns.where(instructs).join(steps.select("conv_id", "next"), "conv_id").where(F.col("part") < F.col("next"))
+    told = told.groupBy("conv_id", F.col("next").alias("part"), "role", "text").agg(F.min("turn").alias("turn"))
+    return turns.withColumn("own", F.lit(True)).unionByName(before.unionByName(told).withColumn("own", F.lit(False)))
+
+
 def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """One row per conversation, part and speaker: ``text``, loss ``mask`` spans, ``n_turns``, ``n_own``.
 
     ``turns`` holds ``conv_id``, ``turn``, ``role`` (the speaker; ``system`` gives
     instructions and has no side) and ``text``. A part covers ``turns_per_part``
     turn numbers, so no dialogue outgrows a task; turns without a number form a part
-    of their own. Rows that repeat a turn exactly count once. Null text is an
+    of their own. Further parts open with all earlier instructions and the last
+    ``CONTEXT_TURNS`` turns of the part before, which are neither masked nor counted. Rows that repeat a turn exactly count once. Null text is an
     empty turn; a null role speaks as an unnamed user and has no side; a
     conversation without sides gives no row. Other columns are not read.
     """
-    turns = turns.select("conv_id", "turn", "role", "text").distinct()
-    part = F.floor(F.col("turn") / F.lit(turns_per_part))
-    parts = turns.groupBy("conv_id", part.alias("part")).agg(
-        F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("_turns")
+    turns = turns.select("conv_id", "turn", "role", "text")
+    numbered = turns.withColumn("part", F.floor(F.col("turn") / F.lit(turns_per_part)))
+    parts = _with_context(numbered).distinct().groupBy("conv_id", "part").agg(
+        F.array_sort(F.collect_list(F.struct("turn", "role", "text", "own"))).alias("_all")
     )
+    own = F.filter("_all", lambda t: t["own"])
+    told = F.filter("_all", lambda t: ~t["own"] & t["role"].eqNullSafe(INSTRUCTIONS))
+    before = F.filter("_all", lambda t: ~t["own"] & ~t["role"].eqNullSafe(INSTRUCTIONS))
+    recent = F.slice(before, F.greatest(F.lit(1), F.size(before) - CONTEXT_TURNS + 1), CONTEXT_TURNS)
+    parts = parts.select("conv_id", "part", F.concat(told, recent, own).alias("_turns"), F.size(own).alias("n_turns"))
     sides = turns.where(F.col("role") != INSTRUCTIONS).select("conv_id", F.col("role").alias("speaker")).distinct()
     seen = parts.join(sides, "conv_id").withColumn("_view", _rendered(F.col("_turns"), F.col("speaker")))
     return seen.select(
@@ -66,6 +88,6 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
         "speaker",
         "_view.text",
         "_view.mask",
-        F.size("_turns").alias("n_turns"),
+        "n_turns",
         F.size("_view.mask").alias("n_own"),
     )
