@@ -22,6 +22,14 @@ def test_main_text(spark):
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_boxes_of_one_section_of_a_large_site_are_template(spark):
+    box = "<div><p>Season tickets are on sale</p></div>"
+    rows = [(i, "http://site.example/a", f"<div><p>Story {i}</p>{box if i < 60 else ''}</div>") for i in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_main_text(pages).collect()}
+    assert found == {i: f"Story {i}" for i in range(400)}
+
+
 def test_archive_round_trip(spark):
     tricky = "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\né"
     rows = [(5, "http://a", "same"), (3, "http://b\nX: y", "same"), (9, None, tricky), (4, "u", None), (7, "u", ""), (8, "u", "same")]

@@ -21,9 +21,11 @@ from .tables import stage
 
 ship_with_job(__name__)
 
-#: A subtree is template from this many different pages and this share of a host's pages on.
+#: A subtree is template from this many different pages and this share of a host's pages on,
 MIN_PAGES = 5
 MIN_SHARE = 0.2
+#: and from this many different pages on whatever their share, as large sites have many sections.
+MANY_PAGES = 50
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _DROPPED = set(
@@ -158,17 +160,19 @@ def host_of(url: Column) -> Column:
 
 
 def site_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, hashes) of subtrees that recur on many of a host's different pages.
+    """(host, page, template) for pages with subtrees that recur on many of their host's different pages.
 
-    Copies of a page count once. The share bounds a host's list: on average a page
-    has few subtrees, and each listed one takes up ``MIN_SHARE`` of the pages.
+    ``page`` is the hash of the html and ``template`` the hashes of those subtrees that
+    the page holds, so a site's whole list goes nowhere. Copies of a page count once.
     """
     seen = pages.select(host_of(F.col(url_col)).alias("host"), F.xxhash64(html_col).alias("page"), _subtrees(html_col).alias("hashes"))
     seen = stage(seen.where(F.size("hashes") > 0), "page-subtrees").distinct()
     n_pages = seen.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
-    counts = seen.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"))
-    common = counts.where(F.col("n") >= MIN_PAGES).join(n_pages, "host").where(F.col("n") >= MIN_SHARE * F.col("n_pages"))
-    return common.groupBy("host").agg(F.collect_list("hash").alias("template"))
+    held = seen.select("host", "page", F.explode("hashes").alias("hash"))
+    counts = held.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAGES)
+    recurs = (F.col("n") >= MANY_PAGES) | (F.col("n") >= MIN_SHARE * F.col("n_pages"))
+    common = stage(counts.join(n_pages, "host").where(recurs).select("host", "hash"), "site-subtrees")
+    return held.join(common, ["host", "hash"]).groupBy("host", "page").agg(F.collect_list("hash").alias("template"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -180,6 +184,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """
     templates = stage(site_templates(pages, url_col, html_col), "site-templates")
     rows = pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"), F.col(html_col).alias("_html"))
-    rows = rows.withColumn("host", host_of(F.col("_url"))).join(templates, "host", "left")
+    rows = rows.withColumn("host", host_of(F.col("_url"))).withColumn("page", F.xxhash64("_html"))
+    rows = rows.join(templates, ["host", "page"], "left")
     texts = rows.select("_id", "_url", _main_texts("_html", "template").alias("text"))
     return texts.select(F.col("_id").alias(id_col), F.col("_url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))
