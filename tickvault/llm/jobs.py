@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from . import decontamination, mixing, page_text, personal_data, perspectives, secret_scan, simhash, toxicity, vectors, warc
+from . import byte_pairs, decontamination, mixing, page_text, personal_data, perspectives, secret_scan, simhash, toxicity, vectors, warc
 from .spans import as_text
 from .tables import read_table
 
@@ -124,3 +126,22 @@ def deduplicated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation rendered once for each of its speakers."""
     return perspectives.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Token count and digests of every document: of its ids, and of the bytes they decode to.
+
+    ``ranks_path`` names the vocabulary file; by default the multilingual one in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoder = byte_pairs.share_encoder(spark, ranks_path)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = byte_pairs.encode_texts(documents, encoder).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        "token_ids",
+    )
+    decoded = byte_pairs.decode_tokens(encoded, encoder)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
