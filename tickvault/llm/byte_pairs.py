@@ -12,11 +12,14 @@ at each byte come from one Aho-Corasick pass over the bytes, read as Latin-1.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import cached_property, lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -222,8 +225,8 @@ def share_encoder(spark: SparkSession, ranks_path: str, split_pattern: str = SPL
     return spark.sparkContext.broadcast(_TravelsWithClass(BytePairEncoder(read_ranks(ranks_path), split_pattern)))
 
 
-def _added(df: DataFrame, column: str, out_col: str, out_type: T.DataType, arrow_type: pa.DataType, function) -> DataFrame:
-    """``df`` plus ``out_col``: ``function`` of each value of ``column``; a column of that name is replaced."""
+def _added(df: DataFrame, column: str, out_col: str, out_type: T.DataType, function) -> DataFrame:
+    """``df`` plus ``out_col``: ``function`` of a few values of ``column`` at a time; a column of that name is replaced."""
     kept = [name for name in df.columns if name != out_col]
     numbered, key = numbered_columns(df, column)
     names = [numbered.columns[df.columns.index(name)] for name in kept]
@@ -231,9 +234,9 @@ def _added(df: DataFrame, column: str, out_col: str, out_type: T.DataType, arrow
 
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, 64):  # a few texts at a time keep the results small
+            for start in range(0, batch.num_rows, 64):
                 part = batch.slice(start, 64)
-                results = pa.array([function(value.as_py()) for value in part.column(key)], arrow_type)
+                results = function(part.column(key))
                 yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), results], names=[*names, "_out"])
 
     schema = T.StructType([*(source.schema[n] for n in names), T.StructField("_out", out_type)])
@@ -247,11 +250,22 @@ def encode_texts(df: DataFrame, encoder: Broadcast, text_col: str = "text", out_
     text. Rows are independent of each other, so repeated rows stay repeated, and an
     empty table gives an empty one. An existing column ``token_ids`` is replaced.
     """
-    ids = lambda text: encoder.value.encode(text or "")
-    return _added(df, text_col, out_col, T.ArrayType(T.IntegerType(), False), pa.list_(pa.int32()), ids)
+
+    def ids(texts: pa.Array) -> pa.Array:
+        flat, ends = array("i"), [0]
+        for text in texts.to_pylist():
+            flat.extend(encoder.value.encode(text or ""))
+            ends.append(len(flat))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
+
+    return _added(df, text_col, out_col, T.ArrayType(T.IntegerType(), False), ids)
 
 
 def decode_tokens(df: DataFrame, encoder: Broadcast, ids_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:
     """``df`` plus ``decoded``, the bytes of each id sequence; null ids give no bytes, unknown ones an error."""
-    text = lambda ids: encoder.value.decode(ids or [])
-    return _added(df, ids_col, out_col, T.BinaryType(), pa.binary(), text)
+
+    def texts(sequences: pa.Array) -> pa.Array:
+        flat, ends = sequences.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(sequences), 0))
+        return pa.array([encoder.value.decode(ids.tolist()) for ids in np.split(flat, ends[:-1])], pa.binary())
+
+    return _added(df, ids_col, out_col, T.BinaryType(), texts)
