@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from . import byte_pairs, decontamination, mixing, page_text, personal_data, perspectives, secret_scan, simhash, toxicity, vectors, warc
+from . import byte_pairs, decontamination, divergence, mixing, page_text, personal_data, perspectives, secret_scan, simhash, toxicity, vectors, warc
 from .spans import as_text
 from .tables import read_table
 
@@ -145,3 +145,8 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None =
     )
     decoded = byte_pairs.decode_tokens(encoded, encoder)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their terms, and by which terms."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
