@@ -6,72 +6,24 @@ a symbol's history (or a hot day) are computed the way a range shuffle allows:
 
 1. Range-partition on (group, order) and sort within partitions. Spark samples
    the keys, so a hot group is split over many partitions, in order.
-2. In each partition, number the rows of each group from 0 (one Arrow pass).
-3. Write the numbered rows, with their partition id, as a table in the shared
-   work folder: one pass, a cut lineage, and both later reads see the same rows.
-4. A group that began in earlier partitions carries in their row counts. Only
-   the first group of a partition can carry in, so the carry table has at most
-   one row per partition: a proven bound that is safe to broadcast.
+2. Write the rows with ``monotonically_increasing_id``, which numbers those of each
+   partition in order. The copy cuts the lineage, so all later reads see the same ids.
+3. Each run of one group in one partition starts at its smallest id, less the rows
+   that the group has in earlier partitions. A row's number is its distance from there.
+
+The table of runs has a row per group and partition border. It is written too, so that
+Spark knows its size and broadcasts it only while it is small.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..session import new_work_dir, target_partitions
-from ..workers import ship_with_job
-
-ship_with_job(__name__)
-
-
-def _key_changes(batch: pa.RecordBatch, group_cols: list[str]) -> np.ndarray:
-    """Boolean per row: does the group key differ from the previous row's (row 0: False)."""
-    import pyarrow.compute as pc
-
-    n = batch.num_rows
-    change = np.zeros(n, dtype=bool)
-    if n < 2:
-        return change
-    for c in group_cols:
-        arr = batch.column(c)
-        cur, prev = arr.slice(1), arr.slice(0, n - 1)
-        both_null = pc.and_(pc.is_null(cur), pc.is_null(prev))
-        differs = pc.and_(pc.fill_null(pc.not_equal(cur, prev), True), pc.invert(both_null))
-        change[1:] |= differs.to_numpy(zero_copy_only=False)
-    return change
-
-
-def _local_numbering(group_cols: list[str]):
-    def run(batches):
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        last_key = None
-        carried = 0
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            change = _key_changes(batch, group_cols)
-            first_key = tuple(batch.column(c)[0].as_py() for c in group_cols)
-            continues = last_key is not None and first_key == last_key
-            change[0] = not continues
-            idx = np.arange(n, dtype=np.int64)
-            starts = np.maximum.accumulate(np.where(change, idx, -1))
-            local = idx - np.maximum(starts, 0)
-            if continues:
-                local[starts < 0] += carried
-            last_key = tuple(batch.column(c)[n - 1].as_py() for c in group_cols)
-            carried = int(local[-1]) + 1
-            yield batch.append_column("_local", pa.array(local)).append_column(
-                "_part", pa.array(np.full(n, part, dtype=np.int32))
-            )
 
-    return run
+#: monotonically_increasing_id keeps the partition above its low 33 bits.
+_PARTITION_SHIFT = 33
 
 
 def number_rows(
@@ -83,30 +35,27 @@ def number_rows(
 ) -> DataFrame:
     """``df`` plus ``out_col``: the 0-based rank of each row in its group by ``order``.
 
-    ``order`` must make rows unique within a group, so the numbering is
-    deterministic.
+    ``order`` must make rows unique within a group, up to equal rows, so the numbering
+    is deterministic. Null group values form a group like others.
     """
     spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = target_partitions(spark)
     sort_keys = [F.col(c) for c in group_cols] + list(order)
-    ranged = df.repartitionByRange(num_partitions, *sort_keys).sortWithinPartitions(*sort_keys)
-    schema = T.StructType(
-        ranged.schema.fields
-        + [T.StructField("_local", T.LongType(), False), T.StructField("_part", T.IntegerType(), False)]
-    )
+    ranged = df.repartitionByRange(num_partitions or target_partitions(spark), *sort_keys)
+    numbered = ranged.sortWithinPartitions(*sort_keys).withColumn("_id", F.monotonically_increasing_id())
     staged = new_work_dir(spark, "numbering")
-    ranged.mapInArrow(_local_numbering(group_cols), schema).write.parquet(staged)
-    local = spark.read.schema(schema).parquet(staged)
-    counts = local.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        counts.withColumn("_carry", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .where(F.col("_carry") > 0)
-        .select("_part", *group_cols, "_carry")
-    )
-    # At most one carry row per partition: bounded by num_partitions.
-    out = local.join(F.broadcast(carry), ["_part", *group_cols], "left")
-    return out.withColumn(out_col, F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))).drop(
-        "_local", "_part", "_carry"
-    )
+    numbered.write.parquet(f"{staged}/rows")
+    rows = spark.read.schema(numbered.schema).parquet(f"{staged}/rows")
+    rows = rows.withColumn("_part", F.shiftright("_id", _PARTITION_SHIFT))
+
+    keys = [F.col(c).alias(f"_key{i}") for i, c in enumerate(group_cols)]
+    key_names = [f"_key{i}" for i in range(len(group_cols))]
+    runs = rows.groupBy(F.col("_part").alias("_run"), *keys).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*key_names).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_start", F.col("_first") - F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    runs.select("_run", *key_names, "_start").write.parquet(f"{staged}/runs")
+    runs = spark.read.parquet(f"{staged}/runs")
+
+    same_run = F.col("_part") == F.col("_run")
+    for c, key in zip(group_cols, key_names):
+        same_run &= F.col(c).eqNullSafe(F.col(key))
+    return rows.join(runs, same_run).select(*df.columns, (F.col("_id") - F.col("_start")).alias(out_col))
