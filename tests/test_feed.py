@@ -87,9 +87,9 @@ def test_ingest_rerun_gives_same_days_and_manifest(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.001"
     args = [load(spark, data_dir, t) for t in ("hour_blobs", "prior_manifest", "prior_report")]
     store = str(tmp_path / "store")
-    first = rows_of(feed_jobs.ingest(spark, *args, store))
+    first = [rows_of(part) for part in feed_jobs.ingest(spark, *args, store)]
     days_once = rows_of(spark.read.parquet(f"{store}/days"))
-    second = rows_of(feed_jobs.ingest(spark, *args, store))
+    second = [rows_of(part) for part in feed_jobs.ingest(spark, *args, store)]
     assert first == second
     assert rows_of(spark.read.parquet(f"{store}/days")) == days_once
 

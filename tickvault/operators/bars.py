@@ -43,16 +43,58 @@ def price_events(bars: DataFrame, k_pips: float = 5.0) -> DataFrame:
     day = utc.utc_date("ts_second")
     w = Window.partitionBy("symbol", day).orderBy("ts_second")
     moves = bars.select("symbol", "ts_second", "close", F.lag("close").over(w).alias("prev_close"))
+    return _fired(moves, k_pips).select("symbol", "ts_second", "prev_close", "close", "move_pips", "direction")
+
+
+def _fired(moves: DataFrame, k_pips: float) -> DataFrame:
+    """Rows whose ``close`` is at least ``k_pips`` from ``prev_close``, with ``move_pips`` and ``direction``."""
     delta = F.col("close") - F.col("prev_close")
+    direction = F.when(delta > 0, F.lit("up")).when(delta < 0, F.lit("down"))
     fired = moves.where(F.abs(delta) >= F.lit(k_pips * PIP - EVENT_SLACK))
-    return fired.select(
+    return fired.withColumns({"move_pips": delta / F.lit(PIP), "direction": direction})
+
+
+def event_outcomes(bars: DataFrame, k_pips: float = 5.0, horizon: int = 300) -> DataFrame:
+    """Each price event with the close ``horizon`` seconds later, as far as its day was seen.
+
+    ``later_close`` is the day's last close up to then, null when the day has no bar at or
+    after that moment. The frame looks ahead by time on the bars themselves, which are
+    already sorted by day to find the events: no join, and never more than one day in memory.
+    """
+    second = F.unix_seconds("ts_second")
+    day = Window.partitionBy("symbol", utc.utc_date("ts_second"))
+    ahead = day.orderBy(second).rangeBetween(0, horizon)
+    seen = bars.select(
         "symbol",
         "ts_second",
-        "prev_close",
         "close",
-        (delta / F.lit(PIP)).alias("move_pips"),
-        F.when(delta > 0, F.lit("up")).when(delta < 0, F.lit("down")).alias("direction"),
+        F.lag("close").over(day.orderBy(second)).alias("prev_close"),
+        F.last("close").over(ahead).alias("_later"),
+        F.max(second).over(day).alias("_last_second"),
+    )
+    later = F.when(F.col("_last_second") >= F.unix_seconds("ts_second") + horizon, F.col("_later"))
+    return _fired(seen.withColumn("later_close", later), k_pips).select(
+        "symbol",
+        "ts_second",
+        "direction",
+        "move_pips",
+        "close",
+        "later_close",
+        ((F.col("later_close") - F.col("close")) / F.lit(PIP)).alias("later_move_pips"),
+    )
+
+
+def day_activity(bars: DataFrame, k_pips: float = 5.0) -> DataFrame:
+    """Per symbol and UTC day with bars: their number, the ticks in them, and the price events."""
+    by_day = ["symbol", utc.utc_date("ts_second").alias("date")]
+    day = Window.partitionBy("symbol", utc.utc_date("ts_second")).orderBy("ts_second")
+    moves = bars.select("symbol", "ts_second", "tick_count", (F.col("close") - F.lag("close").over(day)).alias("_delta"))
+    fired = F.abs("_delta") >= F.lit(k_pips * PIP - EVENT_SLACK)
+    counts = moves.groupBy(*by_day).agg(
+        F.count(F.lit(1)).alias("n_bars"), F.sum("tick_count").alias("n_ticks"), F.count_if(fired).alias("n_events")
     )
+    ticks_per_bar = F.col("n_ticks") / F.col("n_bars")
+    return counts.select("symbol", "date", "n_bars", "n_ticks", ticks_per_bar.alias("ticks_per_bar"), "n_events")
 
 
 def spread_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:

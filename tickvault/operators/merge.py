@@ -12,6 +12,21 @@ from pyspark.sql import functions as F
 from .. import schemas
 
 
+def latest_manifest(lines: DataFrame) -> DataFrame:
+    """Per (symbol, date) the manifest line with the highest ``line_no``."""
+    return _last(lines, ["symbol", "date"], ["line_no"]).select(*schemas.MANIFEST_COLUMNS)
+
+
+def latest_report(lines: DataFrame) -> DataFrame:
+    """Per (symbol, date, issue) the report line with the highest ``line_no``."""
+    return _last(lines, ["symbol", "date", "issue"], ["line_no"]).select(*schemas.REPORT_COLUMNS)
+
+
+def _last(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    newest_first = Window.partitionBy(*key).orderBy(*(F.desc(c) for c in order))
+    return rows.withColumn("_rn", F.row_number().over(newest_first)).where("_rn = 1").drop("_rn")
+
+
 def upsert_manifest(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per (symbol, date) the new row if any, else the old line with the highest line_no.
 
@@ -21,8 +36,7 @@ def upsert_manifest(old: DataFrame, new: DataFrame) -> DataFrame:
     both = old.select(*cols, F.lit(0).alias("_src"), F.col("line_no").alias("_ord")).unionByName(
         new.select(*cols, F.lit(1).alias("_src"), F.lit(0).cast("long").alias("_ord"))
     )
-    w = Window.partitionBy("symbol", "date").orderBy(F.col("_src").desc(), F.col("_ord").desc())
-    return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols)
+    return _last(both, ["symbol", "date"], ["_src", "_ord"]).select(*cols)
 
 
 def upsert_report(old: DataFrame, new: DataFrame, replace_days: DataFrame | None = None) -> DataFrame:
@@ -38,8 +52,7 @@ def upsert_report(old: DataFrame, new: DataFrame, replace_days: DataFrame | None
     both = old.select(*cols, F.lit(0).alias("_src"), F.col("line_no").alias("_ord")).unionByName(
         new.select(*cols, F.lit(1).alias("_src"), F.col("position").cast("long").alias("_ord"))
     )
-    w = Window.partitionBy("symbol", "date", "issue").orderBy(F.col("_src").desc(), F.col("_ord").desc())
-    return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols)
+    return _last(both, ["symbol", "date", "issue"], ["_src", "_ord"]).select(*cols)
 
 
 def dedup_report(report: DataFrame) -> DataFrame:

@@ -49,6 +49,16 @@ def detect_price_events(spark: SparkSession, data_dir: str, k_pips: float = 5.0)
     return stored.select("symbol", "ts_second", "prev_close", "close", "move_pips", "direction")
 
 
+def event_outcomes(spark: SparkSession, data_dir: str, k_pips: float = 5.0, horizon: int = 300) -> DataFrame:
+    """Every price event with how far the price moved in the ``horizon`` seconds after it."""
+    return B.event_outcomes(per_second_bars(spark, data_dir), k_pips, horizon)
+
+
+def day_activity(spark: SparkSession, data_dir: str, k_pips: float = 5.0) -> DataFrame:
+    """Bars, ticks per bar and price events of every symbol and day."""
+    return B.day_activity(per_second_bars(spark, data_dir), k_pips)
+
+
 def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.spread_quantiles(dedup_ticks(common.daily_rows(spark, data_dir)))
 

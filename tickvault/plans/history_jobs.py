@@ -17,6 +17,7 @@ from ..operators.cleaning import dedup_ticks, time_order
 from ..operators.ordinal import number_rows
 from ..session import load, new_work_dir, target_partitions
 from ..sources import combined as CMB
+from ..sources.dailies import read_daily_folder
 from ..sources.dailies import read_dailies_from as dailies_from
 from ..sources.storage import reconcile, write_partitioned
 from . import common
@@ -51,18 +52,28 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return CMB.conform_schema(common.daily_rows(spark, data_dir))
 
 
-def store_days(clean: DataFrame, out_dir: str) -> DataFrame:
-    """Write clean rows as one partition per symbol and filed day; return them read back."""
-    spark = clean.sparkSession
-    numbered = number_rows(clean, ["symbol", "file_date"], time_order(), "position")
-    write_partitioned(
-        numbered.select("symbol", "file_date", "position", *H.TICK_VALUES),
-        out_dir,
-        ["symbol", "file_date"],
-        ["position"],
-    )
-    stored = spark.read.schema(DAY_FILE_SCHEMA).parquet(out_dir)
-    return stored.select("symbol", "file_date", "position", *H.TICK_VALUES)
+def read_days(spark: SparkSession, days_dir: str) -> DataFrame:
+    """The rows of a day store: one partition per symbol and filed day."""
+    stored = spark.read.schema(DAY_FILE_SCHEMA).parquet(days_dir)
+    return stored.where(F.col("position").isNotNull()).select("symbol", "file_date", "position", *H.TICK_VALUES)
+
+
+def store_positioned(rows: DataFrame, days_dir: str, emptied: DataFrame | None = None) -> DataFrame:
+    """Write rows that have a ``position``, replacing only the days they belong to; return the store.
+
+    ``emptied`` (symbol, file_date) names days that have no ticks any more. Each keeps one
+    row without a position, which readers leave out, since a write replaces a day only by rows.
+    """
+    rows = rows.select("symbol", "file_date", F.col("position").cast("long").alias("position"), *H.TICK_VALUES)
+    if emptied is not None:
+        rows = rows.unionByName(emptied.select("symbol", "file_date"), allowMissingColumns=True)
+    write_partitioned(rows, days_dir, ["symbol", "file_date"], ["position"])
+    return read_days(rows.sparkSession, days_dir)
+
+
+def store_days(clean: DataFrame, days_dir: str, emptied: DataFrame | None = None) -> DataFrame:
+    """Write clean rows in time order as one partition per symbol and filed day; return the store."""
+    return store_positioned(number_rows(clean, ["symbol", "file_date"], time_order(), "position"), days_dir, emptied)
 
 
 def write_dailies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +82,15 @@ def write_dailies(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_days(clean, new_work_dir(spark, "dailies"))
 
 
+def import_day_files(spark: SparkSession, folder: str, days_dir: str) -> DataFrame:
+    """Take over a folder of day files into a day store, row by row as they are; returns the store.
+
+    Files that aren't named as daily files are skipped. ``position`` is the row's place in
+    its file, and only the days that the folder holds are replaced.
+    """
+    return store_positioned(read_daily_folder(spark, folder).withColumnRenamed("seq", "position"), days_dir)
+
+
 def write_combined(combined: DataFrame, out_dir: str) -> DataFrame:
     """Write one combined dataset per symbol, named by its first and last day."""
     spark = combined.sparkSession

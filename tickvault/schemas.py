@@ -56,6 +56,15 @@ HOUR_BLOBS = T.StructType(
     ]
 )
 
+HOUR_REFETCHES = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("hour_start", T.TimestampType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 PRIOR_MANIFEST = T.StructType(
     [T.StructField("line_no", T.LongType())]
     + [

@@ -52,6 +52,7 @@ _SCHEMAS = {
     "quote_ticks": schemas.QUOTE_TICKS,
     "tick_history": schemas.TICK_HISTORY,
     "hour_blobs": schemas.HOUR_BLOBS,
+    "hour_refetches": schemas.HOUR_REFETCHES,
     "prior_manifest": schemas.PRIOR_MANIFEST,
     "prior_report": schemas.PRIOR_REPORT,
 }

@@ -12,13 +12,13 @@ its hour is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import datetime as dt
 import lzma
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,7 @@ DECODED = T.StructType(
 )
 
 OUTCOME_ROW = -1
+BLOB_SUFFIX = "h_ticks.bi5"
 
 
 def blob_path(symbol: Column, hour_start: Column) -> Column:
@@ -168,6 +169,74 @@ def outcomes_of(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("record_index") == OUTCOME_ROW).select("symbol", "hour_start", "outcome")
 
 
+def _blob_facts(content: bytes | None):
+    outcome, records = decode_blob(content)
+    if records is None:
+        return outcome, None, None, None
+    times = (int(records["ms"].min()), int(records["ms"].max())) if len(records) else (None, None)
+    return outcome, len(records), *times
+
+
+def blob_facts(content: Column | str) -> Column:
+    """{outcome, n_ticks, first_ms, last_ms} of a blob: times within its hour; all but the outcome null unless 'ok'."""
+    return F.udf(_blob_facts, "outcome string, n_ticks long, first_ms long, last_ms long", useArrow=True)(content)
+
+
+def read_blob_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, size_bytes, content) of every hour blob below ``folder``, ``path`` being relative as in ``hour_plan``.
+
+    Each file is read where it is decoded; how many share a task follows from their sizes.
+    Spark's scans pass over files without bytes, so these are told from the names in its
+    file index, which it keeps anyway: one per hour of a symbol.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", f"*{BLOB_SUFFIX}")
+        .load(folder)
+    )
+    relative = F.regexp_extract("path", "[^/]+(?:/[^/]+){4}$", 0).alias("path")
+    filled = files.select(relative, F.col("length").alias("size_bytes"), "content")
+    names = spark.createDataFrame([(name,) for name in files.inputFiles()], "path string").select(relative)
+    empty = names.join(filled.select("path"), "path", "left_anti")
+    return filled.unionByName(empty.select("path", F.lit(0).cast("long").alias("size_bytes"), F.lit(b"").alias("content")))
+
+
+def archive_audit(plan: DataFrame, archive: DataFrame) -> DataFrame:
+    """What an archive (``path``, ``size_bytes``, ``content``) holds of every planned hour.
+
+    ``state`` is 'absent', 'empty', 'broken' (corrupt or cut short) or 'ok'. Files are
+    inspected before they meet the plan, so their content is never shuffled.
+    """
+    found = archive.select("path", "size_bytes", blob_facts("content").alias("blob"))
+    outcome = F.col("blob.outcome")
+    state = F.when(outcome.isNull(), "absent").when(outcome == "corrupt", "broken").otherwise(outcome)
+    at = lambda ms: F.timestamp_micros(F.unix_micros("hour_start") + F.col(ms) * 1000)
+    return plan.join(found, "path", "left").select(
+        "symbol",
+        "hour_start",
+        state.alias("state"),
+        "size_bytes",
+        F.col("blob.n_ticks"),
+        at("blob.first_ms").alias("first_ts"),
+        at("blob.last_ms").alias("last_ts"),
+    )
+
+
+def newest_readable(blobs: DataFrame, refetches: DataFrame) -> DataFrame:
+    """(symbol, hour_start, content) of every hour of either table, in the version that counts.
+
+    That is the re-fetch with the highest ``fetch_id`` among those that can be decoded, else
+    the first answer. So a worse later answer never costs an hour that had arrived. Versions
+    are chosen by id before any content meets another one.
+    """
+    hour = ["symbol", "hour_start"]
+    readable = refetches.where(blob_facts("content")["outcome"] == "ok")
+    newest = readable.groupBy(*hour).agg(F.max("fetch_id").alias("fetch_id"))
+    mended = refetches.join(newest, [*hour, "fetch_id"]).select(*hour, "content")
+    return blobs.join(newest, hour, "left_anti").select(*hour, "content").unionByName(mended)
+
+
 def missing_hours(plan: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per symbol and plan day, the ascending hours with no blob or an undecodable one.
 
@@ -271,3 +340,27 @@ def fetch_hours(
     spread = plan.select("symbol", "hour_start", "path").repartition(concurrency, "symbol", "hour_start")
     get = get or http_get(timeout, headers)
     return spread.mapInArrow(_fetch_batches(base_url, get, attempts, backoff, pause), FETCHED)
+
+
+def fetch_new_hours(plan: DataFrame, ledger_dir: str, base_url: str, days_per_commit: int = 7, **fetch_options) -> DataFrame:
+    """Fetch the planned hours that ``ledger_dir`` doesn't hold yet; return all that it holds of the plan.
+
+    The ledger is a table of answers that only grows. Each few days are added on their own,
+    so a stopped run loses at most the days it was at, and the next one goes on from there.
+    Hours that never arrived are asked for again. ``fetch_options`` go to ``fetch_hours``.
+    """
+    spark = plan.sparkSession
+    spark.createDataFrame([], FETCHED).write.mode("append").parquet(ledger_dir)
+    ledger = lambda: spark.read.schema(FETCHED).parquet(ledger_dir).where(F.col("content").isNotNull())
+    wanted = plan.join(ledger().select("symbol", "hour_start"), ["symbol", "hour_start"], "left_anti")
+    first, last = wanted.agg(F.min(utc.utc_date("hour_start")), F.max(utc.utc_date("hour_start"))).first()
+    while first is not None and first <= last:
+        end = first + dt.timedelta(days=days_per_commit)
+        day = utc.utc_date("hour_start")
+        some = wanted.where((day >= F.lit(first)) & (day < F.lit(end)))
+        fetch_hours(some, base_url, **fetch_options).write.mode("append").parquet(ledger_dir)
+        first = end
+    # Two runs at once may both have brought an hour; its answers are one hour all the same.
+    return ledger().join(plan.select("symbol", "hour_start"), ["symbol", "hour_start"], "left_semi").dropDuplicates(
+        ["symbol", "hour_start"]
+    )
