@@ -30,6 +30,28 @@ def test_boxes_of_one_section_of_a_large_site_are_template(spark):
     assert found == {i: f"Story {i}" for i in range(400)}
 
 
+def test_markup_that_only_looks_like_no_article():
+    text = lambda html: page_text.main_text(html, set())
+    assert text("<div class='layout with-sidebar'><p>Story</p></div>") == "Story"
+    assert text("<div class='no-sidebar'><p class='share-price'>Up 3</p><p class='social-policy'>New law</p></div>") == "Up 3\n\nNew law"
+    assert text("<div class='site-nav'>Home</div><div id='nav_bar'>Home</div><div class='ad-slot-3'>Buy</div><p>Story</p>") == "Story"
+    assert text("<nav><a>Home</a><article><p>Story</p></article>") == "Story"
+    assert text("<p>A line <svg><text>x</text></svg>with a picture</p>") == "A line with a picture"
+
+
+def test_a_story_on_many_pages_of_a_site_stays(spark):
+    story = "<div><p>" + "A long story that many pages carry. " * 9 + "</p><div>Read more stories</div></div>"
+    rows = [(i, "http://site.example/a", f"<div><p>Day {i}</p>{story}<div>All rights reserved</div></div>") for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_main_text(pages).collect()}
+    assert found == {i: f"Day {i}\n\n" + ("A long story that many pages carry. " * 9).strip() for i in range(60)}
+
+
+def test_deep_nesting_takes_linear_time():
+    deep = "<div>" * 200_000 + "end"  # quadratic time would take hours
+    assert page_text.main_text(deep, {0}) == "end"
+
+
 def test_archive_round_trip(spark):
     tricky = "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\né"
     rows = [(5, "http://a", "same"), (3, "http://b\nX: y", "same"), (9, None, tricky), (4, "u", None), (7, "u", ""), (8, "u", "same")]

@@ -36,6 +36,37 @@ def test_mix_keeps_columns_and_merges_repeated_rows(spark, rows):
     assert abs(words - 1.5 * 30 * 7) <= 30
 
 
-def test_stages_take_empty_tables(spark, rows):
-    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.redact_personal_data, corpus_pipeline.mix_sources):
-        assert stage(spark, rows.limit(0), "").count() == 0
+@pytest.fixture
+def stored(spark, rows, tmp_path):
+    """Folders of tables: one with labels and a benchmark item, one with empty tables."""
+    texts = [(100 + i, "you stupid idiot, what trash" if i % 10 == 0 else f"{i}harmless {i}words") for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), "big", "t", "x") for i, t in texts], SCHEMA).unionByName(rows)
+    labels = spark.createDataFrame([(i, 1, int(i % 10 == 0)) for i, _ in texts], "doc_id long, quality int, toxic int")
+    items = spark.createDataFrame([("item", " ".join(f"w1x{j}" for j in range(10, 22)))], "item_id string, text string")
+    for name, table in {"documents": docs, "labels": labels, "benchmark": items}.items():
+        table.write.parquet(f"{tmp_path}/full/{name}.parquet")
+        table.limit(0).write.parquet(f"{tmp_path}/empty/{name}.parquet")
+    return tmp_path
+
+
+def test_toxic_documents_go_and_clashing_columns_stay(spark, stored):
+    docs = spark.read.parquet(f"{stored}/full/documents.parquet").withColumnRenamed("size", "toxicity")
+    kept = corpus_pipeline.drop_toxic(spark, docs, f"{stored}/full")
+    assert kept.columns == docs.columns
+    found = kept.collect()
+    assert len(found) == 54 + 9 and not any("idiot" in (r.text or "") for r in found)
+    assert {r.toxicity for r in found} == {"big"}
+
+
+def test_benchmark_passages_go(spark, rows, stored):
+    clean = corpus_pipeline.cut_benchmark_passages(spark, rows, f"{stored}/full")
+    assert clean.columns == rows.columns
+    texts = [r.text or "" for r in clean.collect()]
+    assert not any("w1x12" in t for t in texts)
+    assert sum("w0x0" in t for t in texts) == 2
+
+
+def test_stages_take_empty_tables(spark, rows, stored):
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, rows.limit(0), f"{stored}/empty").count() == 0
+    assert corpus_pipeline.drop_toxic(spark, rows, f"{stored}/empty").count() == rows.count()

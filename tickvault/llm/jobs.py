@@ -42,7 +42,10 @@ TOXIC_FROM = 0.3
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ToxicityChain:
-    """The chain name-calling -> contempt -> toxic, fitted on the labelled documents."""
+    """The chain name-calling -> contempt -> toxic, fitted on the labelled documents.
+
+    Without any labelled document, no text counts as toxic.
+    """
     # Choosing the training ids first keeps all other texts out of the join.
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").dropna()
     chosen = labels.orderBy(F.xxhash64("doc_id"), "toxic").limit(toxicity.MAX_TRAINING_ROWS)
@@ -51,7 +54,11 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ToxicityChain
     labelled = labelled.withColumns(
         {"name_calling": F.col("toxic") * says(NAME_CALLING), "contempt": F.col("toxic") * says(CONTEMPT)}
     )
-    return toxicity.train_chain(labelled, ["name_calling", "contempt", "toxic"])
+    categories = ["name_calling", "contempt", "toxic"]
+    try:
+        return toxicity.train_chain(labelled, categories)
+    except toxicity.NoLabelledRows:
+        return toxicity.untrained_chain(categories)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ pages, and subtrees that recur on many of them are deleted.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,86 +27,108 @@ MIN_PAGES = 5
 MIN_SHARE = 0.2
 #: and from this many different pages on whatever their share, as large sites have many sections.
 MANY_PAGES = 50
+#: A subtree with most of a page's text and at least this many characters is a story, not template.
+MIN_STORY_CHARS = 200
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_DROPPED = set(
-    "head script style noscript template nav aside footer form button select textarea iframe object svg canvas dialog menu".split()
-)
+#: Dropped parts that stand between blocks, and those that may stand inside a line of text.
+_DROPPED_BLOCKS = set("nav aside footer form dialog menu".split())
+_DROPPED = _DROPPED_BLOCKS | set("head script style noscript template button select textarea iframe object svg canvas".split())
 #: Elements that may be a site's template; paragraphs and headings only go with an element around them.
 _REPEATABLE = set("div section ul ol dl table figure details header fieldset center".split())
-_BLOCKS = _REPEATABLE | set(
+_BLOCKS = _REPEATABLE | _DROPPED_BLOCKS | set(
     "html body main article p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption blockquote pre address figcaption summary hr".split()
 )
 _MAIN = {"article", "main"}
-#: Words in class, id or role that mark an element as no part of the article.
+#: Names in class, id or role that mark an element as no part of the article.
 _MARKED = set(
     "ad ads advert advertisement adverts sponsored promo banner cookie cookies consent notice sidebar menu nav navbar navigation "
     "breadcrumb breadcrumbs comment comments disqus footer newsletter subscribe popup modal share social related contentinfo "
     "complementary search dialog alert".split()
 )
+#: A name of several words is about its last one, unless that only says what kind of element it is:
+#: "site-nav" and "nav-bar" are menus, "share-price" is a price.
+_KINDS_OF_ELEMENT = set(
+    "area bar block box button buttons column container content form frame group icons inner item items left link links list "
+    "panel right row section slot top unit widget wrap wrapper".split()
+)
+#: "with-sidebar" and "no-sidebar" describe what is around a sidebar.
+_ABOUT_LAYOUT = {"with", "has", "no", "without"}
+
+
+def _is_marked(name: str, unwanted: set[str]) -> bool:
+    words = name.replace("_", "-").split("-")
+    while len(words) > 1 and (words[-1] in _KINDS_OF_ELEMENT or words[-1].isdigit()):
+        words.pop()
+    return words[-1] in unwanted and _ABOUT_LAYOUT.isdisjoint(words[:-1])
 
 
 class _Page(HTMLParser):
-    """Blocks of text with the subtree hashes around them."""
+    """Blocks of text with the subtree hashes around them, in time linear in the page however deep it nests."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[list] = []  # [tag, dropped, in main part, element number or None, content for the hash]
-        self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.stack: list[list] = []  # [tag, dropped, in main part, nearest element number, content for the hash]
+        self.open: Counter = Counter()  # tags on the stack
+        self.blocks: list[tuple[str, bool, int]] = []  # text, in main part, nearest element number
         self.hashes: dict[int, int] = {}
+        self.around = [0]  # for each numbered element the one around it; 0 is the page
         self.text: list[str] = []
-        self.elements = 0
 
     def _end_block(self):
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            around = tuple(e[3] for e in self.stack if e[3] is not None)
-            self.blocks.append((text, bool(self.stack) and self.stack[-1][2], around))
+            self.blocks.append((text, bool(self.stack) and self.stack[-1][2], self.stack[-1][3] if self.stack else 0))
 
-    def _close(self):
+    def _close(self) -> str:
         import xxhash
 
         tag, _, _, number, content = self.stack.pop()
-        if number is not None:
-            self.hashes[number] = xxhash.xxh64_intdigest("\x00".join([tag, *content]))
-        if self.stack and content:
-            self.stack[-1][4].append(f"<{tag}>")
-            self.stack[-1][4].extend(content)
+        self.open[tag] -= 1
+        above = self.stack[-1] if self.stack else None
+        own = number != (above[3] if above else 0)
+        if content or own:
+            subtree = xxhash.xxh64_intdigest("\x00".join([tag, *content]))
+            if own:
+                self.hashes[number] = subtree
+            if content and above:
+                above[4].append(f"<{subtree}>")
+        return tag
+
+    def _close_until(self, tags: set[str]) -> None:
+        while self._close() not in tags:
+            pass
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
             self._end_block()
-            open_tags = [e[0] for e in self.stack]
-            if "p" in open_tags:  # a block ends an open paragraph
-                while self._closed() != "p":
-                    pass
+            if self.open["p"]:  # a block ends an open paragraph
+                self._close_until({"p"})
+            if tag in _MAIN and self.open["nav"]:  # a menu holds no article, so its end was forgotten
+                self._close_until({"nav"})
         elif tag == "br":
             self.text.append(" ")
         if tag in _VOID:
             return
-        above = self.stack[-1] if self.stack else [None, False, False, None, []]
+        above = self.stack[-1] if self.stack else [None, False, False, 0, []]
         dropped = above[1] or tag in _DROPPED or (tag == "header" and not above[2])
         if not dropped and tag not in ("html", "body", "main"):
-            marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
+            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().split()
             unwanted = _MARKED if tag != "article" else {"comment", "comments"}
-            dropped = not unwanted.isdisjoint(marks.replace("-", " ").replace("_", " ").split())
-        number = None
+            dropped = any(_is_marked(name, unwanted) for name in names)
+        number = above[3]
         if tag in _REPEATABLE and not dropped:
-            number = self.elements = self.elements + 1
+            self.around.append(number)
+            number = len(self.around) - 1
         self.stack.append([tag, dropped, above[2] or tag in _MAIN, number, []])
-
-    def _closed(self) -> str:
-        tag = self.stack[-1][0]
-        self._close()
-        return tag
+        self.open[tag] += 1
 
     def handle_endtag(self, tag):
-        if any(e[0] == tag for e in self.stack):
-            if tag in _BLOCKS or tag in _DROPPED:
+        if self.open[tag]:
+            if tag in _BLOCKS:
                 self._end_block()
-            while self._closed() != tag:
-                pass
+            self._close_until({tag})
 
     def handle_data(self, data):
         if not (self.stack and self.stack[-1][1]):
@@ -128,13 +151,27 @@ def _parsed(html: str | None) -> _Page:
 
 
 def main_text(html: str | None, template: set[int]) -> str:
-    """The blocks of the article, joined by empty lines, without subtrees whose hash is in ``template``."""
+    """The blocks of the article, joined by empty lines, without subtrees whose hash is in ``template``.
+
+    A long subtree with more than half of the page's text stays: a story that many pages of
+    a site carry, each with its own date line, is still what these pages are about.
+    """
     page = _parsed(html)
-    numbers = {n for n, h in page.hashes.items() if h in template} if template else set()
     in_main = any(main for _, main, _ in page.blocks)
-    return "\n\n".join(
-        text for text, main, around in page.blocks if (main or not in_main) and (not numbers or numbers.isdisjoint(around))
-    )
+    blocks = [(text, number) for text, main, number in page.blocks if main or not in_main]
+    if template:
+        held = [0] * len(page.around)
+        for text, number in blocks:
+            held[number] += len(text)
+        for number in range(len(held) - 1, 0, -1):  # inner elements have higher numbers
+            held[page.around[number]] += held[number]
+        gone = [False] * len(held)
+        for number in range(1, len(held)):
+            is_story = held[number] >= MIN_STORY_CHARS and 2 * held[number] > held[0]
+            repeated = page.hashes[number] in template and not is_story
+            gone[number] = repeated or gone[page.around[number]]
+        blocks = [(text, number) for text, number in blocks if not gone[number]]
+    return "\n\n".join(text for text, _ in blocks)
 
 
 def _signed(x: int) -> int:

@@ -56,6 +56,15 @@ class ToxicityChain:
     weights: list[np.ndarray]
 
 
+class NoLabelledRows(ValueError):
+    """There is nothing to learn the categories from."""
+
+
+def untrained_chain(categories: list[str]) -> ToxicityChain:
+    """A chain that holds no text for toxic: all its probabilities are next to 0."""
+    return ToxicityChain(list(categories), {}, [np.append(-np.inf, np.zeros(k)) for k in range(len(categories))])
+
+
 def _probabilities(text: str | None, terms: dict[str, int], weights: list[np.ndarray]) -> list[float]:
     found = [1 + terms[t] for t in terms_of(text) if t in terms]
     chain: list[float] = []
@@ -113,12 +122,13 @@ def train_chain(
     """Fit one model per 0/1 column of ``categories``, in that order.
 
     Rows with a null in any category are not used. Of the rest, at most ``max_rows``
-    are, chosen by the hash of their id. Raises ValueError when no row is left.
+    are, chosen by the hash of their id. Raises NoLabelledRows, a ValueError, when no
+    row is left.
     """
     usable = labelled.dropna(subset=categories)
     last = usable.select(F.xxhash64(id_col).alias("_h")).orderBy("_h").limit(max_rows).agg(F.max("_h")).first()[0]
     if last is None:
-        raise ValueError("no labelled rows to train on")
+        raise NoLabelledRows("no labelled rows to train on")
 
     @F.pandas_udf("array<string>")
     def terms(texts: pd.Series) -> pd.Series:
