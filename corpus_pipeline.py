@@ -19,9 +19,10 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity chain doesn't reject."""
-    scored = toxicity.with_toxicity(docs, jobs.toxicity_chain(spark, sf_dir))
-    return scored.where(F.col("toxicity.toxic") < jobs.TOXIC_FROM).select(docs.columns)
+    """Documents that the toxicity chain doesn't reject; without labels it rejects none."""
+    rows = docs.select(F.struct(*docs.columns).alias("_doc"))
+    scored = toxicity.with_toxicity(rows, jobs.toxicity_chain(spark, sf_dir), text_col="_doc.text")
+    return scored.where(F.col("toxicity.toxic") < jobs.TOXIC_FROM).select("_doc.*")
 
 
 def _by_content(docs: DataFrame) -> DataFrame:
