@@ -54,3 +54,27 @@ def test_arrival_check_windows_are_partitioned(spark, sf001):
     specs = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
     assert len(specs) == 2
     assert all("_chunk" in s or "file_date" in s for s in specs)
+
+
+def test_bars_hash_rather_than_sort(spark, sf001):
+    plan = _plan(bar_jobs.per_second_bars(spark, sf001))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_row_numbers_need_no_python(spark, sf001):
+    plan = _plan(audit_jobs.sort_ticks(spark, sf001))
+    assert "InArrow" not in plan and "Python" not in plan
+
+
+def test_an_audit_from_a_date_gives_the_same_days(spark, sf001):
+    from tickvault.operators import audit as A
+    from tickvault.plans import common
+
+    daily = common.daily_rows(spark, sf001)
+    # Without the files of these days, every symbol has a gap that begins before the date.
+    daily = daily.where("file_date not between '2024-12-19' and '2024-12-26'")
+    recent = A.manifest(common.audit(spark, daily, from_date="2024-12-23"))
+    whole = A.manifest(common.audit(spark, daily)).where("date >= '2024-12-23'")
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(recent) == rows(whole)
+    assert recent.where("rows = 0 and date = '2024-12-23'").count() > 0

@@ -8,7 +8,7 @@ Events compare bars within one symbol-day, at most 86,400 bars per window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import PIP
@@ -18,10 +18,26 @@ from ..functions.floats import is_finite
 EVENT_SLACK = 1e-9
 
 
+def _arrival_key() -> Column:
+    """Order of a second's ticks: time, filed day, then seq, packed into one number.
+
+    Aggregates keep a number in place and so can hash; a struct would make them sort. The
+    steps between the parts exceed the range of a day number and of a 64-bit seq.
+    """
+    number = lambda column, digits: column.cast(f"decimal({digits},0)")
+    step = lambda size: F.lit(str(size)).cast(f"decimal({len(str(size))},0)")
+    within_second = F.pmod(utc.micros("timestamp_utc"), F.lit(1_000_000))
+    return (
+        number(within_second, 7) * step(10**27)
+        + number(F.unix_date("file_date"), 8) * step(2 * 10**19)
+        + number(F.col("seq"), 19)
+    )
+
+
 def resample_per_second(clean: DataFrame) -> DataFrame:
     """One bar per (symbol, second) with ticks; ticks without time or finite prices left out."""
     usable = clean.where(F.col("timestamp_utc").isNotNull() & is_finite("bid") & is_finite("ask"))
-    order = F.struct("timestamp_utc", "file_date", "seq")
+    order = _arrival_key()
     mid = (F.col("bid") + F.col("ask")) / 2
     bars = usable.groupBy("symbol", utc.truncate_to_second("timestamp_utc").alias("ts_second")).agg(
         F.min_by(mid, order).alias("open"),

@@ -97,8 +97,7 @@ def write_audit_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_run(spark: SparkSession, data_dir: str, from_date: str) -> DataFrame:
-    days = common.audit(spark, common.daily_rows(spark, data_dir))
-    return days.where(F.col("date") >= F.to_date(F.lit(from_date)))
+    return common.audit(spark, common.daily_rows(spark, data_dir), from_date=from_date)
 
 
 def upsert_manifest(spark: SparkSession, data_dir: str, from_date: str = UPSERT_FROM) -> DataFrame:
