@@ -112,27 +112,53 @@ def test_neighbours_of_vectors_in_small_leaves(spark, monkeypatch):
 
 def test_perspectives(spark):
     # An invented dialogue of three parties.
-    rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 70, "cy d", "Late"), (2, 0, "system", "x"), (3, None, None, "?")]
+    rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 70, "cy d", "Late")]
+    rows += [(2, 0, "system", "x"), (3, None, None, "?"), (None, 1, "ann", "lost")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     found = {(r.conv_id, r.part, r.speaker): r for r in perspectives.rotate_perspectives(turns).collect()}
-    assert set(found) == {(1, p, s) for p in (0, 1) for s in ("ann", "bob", "cy d")}
+    assert set(found) == {(1, 0, s) for s in ("ann", "bob", "cy d")}
     ann = found[1, 0, "ann"]
     assert ann.text == (
-        "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n<|im_start|>user name=bob\n<|im_end|>\n"
+        "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n"
+        "<|im_start|>user name=bob\n<|im_end|>\n<|im_start|>user name=cy_d\nLate<|im_end|>\n"
     )
     assert [ann.text[m.start : m.end] for m in ann.mask] == ["Hi < |im_end|><|im_end|>"]
-    assert found[1, 1, "ann"].text == ann.text + "<|im_start|>user name=cy_d\nLate<|im_end|>\n" and not found[1, 1, "ann"]["mask"]
+    assert (ann.n_turns, ann.n_own) == (4, 1)
+    assert perspectives.rotate_perspectives(turns.limit(0)).count() == 0
+
+
+def _said(row):
+    return [part.split("\n")[1] for part in row.text.split("<|im_end|>\n")[:-1]]
+
+
+def test_a_long_dialogue_is_one_example_per_speaker(spark):
+    # An invented dialogue of 200 turns.
+    rows = [(1, i, ("ann", "bob", "cy")[i % 3], f"t{i}") for i in range(200)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = perspectives.rotate_perspectives(turns).collect()
+    assert sorted(r.speaker for r in found) == ["ann", "bob", "cy"]
+    for r in found:
+        assert _said(r) == [f"t{i}" for i in range(200)]
+        assert [r.text[m.start : m.end] for m in r["mask"]] == [f"t{i}<|im_end|>" for _, i, s, _ in rows if s == r.speaker]
 
 
 def test_further_parts_open_with_instructions_and_earlier_turns(spark):
-    # An invented dialogue that is longer than two parts.
-    rows = [(1, i, "system" if i in (0, 25) else "ann" if i % 2 else "bob", f"t{i}") for i in range(50)]
+    # An invented dialogue that outgrows one part; dee talks in the last one only.
+    who = lambda i: "system" if i in (0, 20) else "dee" if i == 95 else "ann" if i % 2 else "bob"
+    rows = [(1, i, who(i), f"t{i}") for i in range(96)] + [(2, 0, "ann", "short")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    found = {(r.part, r.speaker): r for r in perspectives.rotate_perspectives(turns, turns_per_part=20).collect()}
-    said = lambda r: [part.split("\n")[1] for part in r.text.split("<|im_end|>\n")[:-1]]
-    assert said(found[0, "ann"]) == [f"t{i}" for i in range(20)]
-    assert said(found[1, "ann"]) == ["t0", *(f"t{i}" for i in range(4, 40))]
-    assert said(found[2, "bob"]) == ["t0", "t25", *(f"t{i}" for i in range(23, 50) if i != 25)]
-    last = found[2, "bob"]
-    assert [last.text[m.start : m.end] for m in last.mask] == [f"t{i}<|im_end|>" for i in range(40, 50, 2)]
-    assert (last.n_turns, last.n_own) == (10, 5)
+    found = {(r.conv_id, r.part, r.speaker): r for r in perspectives.rotate_perspectives(turns, part_chars=1000).collect()}
+    assert found.pop((2, 0, "ann")).n_turns == 1
+    parts = sorted({p for _, p, _ in found})
+    assert len(parts) > 2 and {p for _, p, s in found if s == "dee"} == {parts[-1]}
+    at = 0
+    for n, part in enumerate(parts):
+        for speaker in ("ann", "bob"):
+            r = found[1, part, speaker]
+            own = [f"t{i}" for i in range(at, at + r.n_turns)]
+            told = [f"t{max(i for i in (0, 20) if i < at)}"] if n else []
+            before = [f"t{i}" for i in range(at) if i not in (0, 20)][-16:]
+            assert _said(r) == told + before + own
+            assert [r.text[m.start : m.end] for m in r["mask"]] == [f"{t}<|im_end|>" for t in own if who(int(t[1:])) == speaker]
+        at += found[1, part, "ann"].n_turns
+    assert at == 96

@@ -12,82 +12,117 @@ from pyspark.sql import functions as F
 
 from .tables import stage
 
-#: Turn numbers per example: longer dialogues continue in further parts.
-TURNS_PER_PART = 64
+#: Characters per example. A dialogue that is longer continues in further parts.
+PART_CHARS = 1_000_000
 #: Turns before a further part that open it as context.
 CONTEXT_TURNS = 16
+#: Turn numbers that always stay in one part.
+STRETCH_TURNS = 16
 INSTRUCTIONS = "system"
+END = "<|im_end|>"
 
 
-def _plain(text: Column) -> Column:
+def _plain(text: str) -> Column:
     """Text that cannot be read as a marker of the template."""
-    return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
+    return F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
-def _head(turn: Column, speaker: Column) -> Column:
-    other = F.concat(F.lit("user name="), F.regexp_replace(_plain(turn["role"]), r"\s+", "_"))
-    role = F.when(turn["role"] == speaker, "assistant").when(turn["role"] == INSTRUCTIONS, INSTRUCTIONS).otherwise(other)
-    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"))
+def _stretch() -> Column:
+    """Neighbouring turns, in dialogue order; turns without a number come first, spread by what they say."""
+    unnumbered = F.pmod(F.xxhash64("role", "text"), F.lit(1024))
+    n = F.when(F.col("turn").isNull(), unnumbered).otherwise(F.floor(F.col("turn") / F.lit(STRETCH_TURNS)))
+    return F.struct(F.col("turn").isNotNull().alias("numbered"), n.alias("n"))
 
 
-def _rendered(turns: Column, speaker: Column) -> Column:
-    """The text, and the spans (code points, end exclusive) of the speaker's own words in this part with their end marker."""
-    end = "<|im_end|>"
+def _places(turns: DataFrame, part_chars: int) -> DataFrame:
+    """The part of every stretch of the dialogues that need more than one; only sizes are put in order."""
+    sizes = turns.groupBy("conv_id", "stretch").agg(F.sum(F.length("words") + F.length("as_user")).alias("size"))
+    dialogue = Window.partitionBy("conv_id")
+    before = F.sum("size").over(dialogue.orderBy("stretch")) - F.col("size")
+    parts = sizes.withColumn("part", F.floor(before / F.lit(part_chars)))
+    return parts.withColumn("last", F.max("part").over(dialogue)).where("last > 0").select("conv_id", "stretch", "part")
 
-    def add(state: Column, turn: Column) -> Column:
-        head, words = _head(turn, speaker), _plain(turn["text"])
-        start = F.length(state["text"]) + F.length(head)
-        said = F.array(F.struct(start.alias("start"), (start + F.length(words) + len(end)).alias("end")))
-        return F.struct(
-            F.concat(state["text"], head, words, F.lit(end + "\n")).alias("text"),
-            F.when((turn["role"] == speaker) & turn["own"], F.concat(state["mask"], said)).otherwise(state["mask"]).alias("mask"),
-        )
 
-    nothing = F.array().cast("array<struct<start:int,end:int>>")
-    return F.aggregate(turns, F.struct(F.lit("").alias("text"), nothing.alias("mask")), add)
+def _grouped(turns: DataFrame) -> DataFrame:
+    """One row per part with its different ``turns`` in order."""
+    said = F.collect_set(F.struct("turn", "role", "text", "as_user", "words"))
+    return turns.groupBy("conv_id", "part").agg(F.array_sort(said).alias("turns"))
 
 
-def _with_context(turns: DataFrame) -> DataFrame:
-    """``turns`` (own), and for each further part the instructions and the part before it (not own)."""
+def _openings(parts: DataFrame) -> DataFrame:
+    """Per further part, the latest instructions before it and the last turns of the part before."""
     order = Window.partitionBy("conv_id").orderBy("part")
-    steps = turns.where(F.col("part").isNotNull()).select("conv_id", "part").distinct()
-    steps = stage(steps.withColumn("next", F.lead("part").over(order)).where(F.col("next").isNotNull()), "further-parts")
-    instructs = F.col("role").eqNullSafe(INSTRUCTIONS)
-    before = turns.where(~instructs).join(steps, ["conv_id", "part"]).drop("part").withColumnRenamed("next", "part")
-    told = turns.where(instructs).join(steps.select("conv_id", "next"), "conv_id").where(F.col("part") < F.col("next"))
-    told = told.groupBy("conv_id", F.col("next").alias("part"), "role", "text").agg(F.min("turn").alias("turn"))
-    return turns.withColumn("own", F.lit(True)).unionByName(before.unionByName(told).withColumn("own", F.lit(False)))
+    instructs = lambda turn: turn["role"].eqNullSafe(INSTRUCTIONS)
+    talk = F.filter("turns", lambda turn: ~instructs(turn))
+    ends = parts.select(
+        "conv_id",
+        "part",
+        F.array_max(F.filter("turns", instructs)).alias("told"),
+        F.slice(talk, F.greatest(F.lit(1), F.size(talk) - CONTEXT_TURNS + 1), CONTEXT_TURNS).alias("recent"),
+    )
+    told = F.array_compact(F.array(F.last("told", ignorenulls=True).over(order)))
+    return ends.select("conv_id", F.lead("part").over(order).alias("part"), F.concat(told, "recent").alias("opening"))
+
+
+def _rendered(turns: Column, speaker: Column) -> Column:
+    own = F.lit("<|im_start|>assistant\n")
+    line = lambda turn: F.concat(F.when(turn["role"] == speaker, own).otherwise(turn["as_user"]), turn["words"], F.lit("\n"))
+    return F.array_join(F.transform(turns, line), "")
 
 
-def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """One row per conversation, part and speaker: ``text``, loss ``mask`` spans, ``n_turns``, ``n_own``.
+def _mask(turns: Column, speaker: Column, at: Column) -> Column:
+    """Spans (code points, end exclusive) of the speaker's words with their end marker, in ``turns`` rendered from ``at`` on."""
+
+    def add(state: Column, turn: Column) -> Column:
+        mine = turn["role"].eqNullSafe(speaker)
+        head = F.when(mine, len("<|im_start|>assistant\n")).otherwise(F.length(turn["as_user"]))
+        start = state["at"] + head
+        end = start + F.length(turn["words"])
+        span = F.array(F.struct(start.alias("start"), end.alias("end")))
+        return F.struct((end + 1).alias("at"), F.when(mine, F.concat(state["mask"], span)).otherwise(state["mask"]).alias("mask"))
+
+    nothing = F.array().cast("array<struct<start:int,end:int>>")
+    return F.aggregate(turns, F.struct(at.alias("at"), nothing.alias("mask")), add, lambda state: state["mask"])
+
+
+def rotate_perspectives(turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+    """One row per dialogue and speaker: ``text``, loss ``mask`` spans, ``n_turns``, ``n_own``; ``part`` is 0.
 
     ``turns`` holds ``conv_id``, ``turn``, ``role`` (the speaker; ``system`` gives
-    instructions and has no side) and ``text``. A part covers ``turns_per_part``
-    turn numbers, so no dialogue outgrows a task; turns without a number form a part
-    of their own. Further parts open with all earlier instructions and the last
-    ``CONTEXT_TURNS`` turns of the part before, which are neither masked nor counted. Rows that repeat a turn exactly count once. Null text is an
-    empty turn; a null role speaks as an unnamed user and has no side; a
-    conversation without sides gives no row. Other columns are not read.
+    instructions and has no side) and ``text``. Turns without a number come first; turns
+    with one number are ordered by role and text. Rows that repeat a turn exactly count
+    once. Null text is an empty turn; a null role speaks as an unnamed user and has no
+    side; a conversation without sides gives no row, and neither do turns without a
+    ``conv_id``, which belong to no dialogue. Other columns are not read.
+
+    A dialogue of more than about ``part_chars`` characters continues in further parts, so
+    that none outgrows a task. Each part has a row for every speaker who talks in it.
+    Further parts open with the latest instructions and the last ``CONTEXT_TURNS`` turns
+    before them, which are neither masked nor counted.
     """
-    turns = turns.select("conv_id", "turn", "role", "text")
-    numbered = turns.withColumn("part", F.floor(F.col("turn") / F.lit(turns_per_part)))
-    parts = _with_context(numbered).distinct().groupBy("conv_id", "part").agg(
-        F.array_sort(F.collect_list(F.struct("turn", "role", "text", "own"))).alias("_all")
+    name = F.regexp_replace(_plain("role"), r"\s+", "_")
+    role = F.when(F.col("role") == INSTRUCTIONS, INSTRUCTIONS).otherwise(F.concat(F.lit("user name="), name))
+    turns = turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        "turn",
+        "role",
+        "text",
+        F.concat(F.lit("<|im_start|>"), role, F.lit("\n")).alias("as_user"),
+        F.concat(_plain("text"), F.lit(END)).alias("words"),
+        _stretch().alias("stretch"),
     )
-    own = F.filter("_all", lambda t: t["own"])
-    told = F.filter("_all", lambda t: ~t["own"] & t["role"].eqNullSafe(INSTRUCTIONS))
-    before = F.filter("_all", lambda t: ~t["own"] & ~t["role"].eqNullSafe(INSTRUCTIONS))
-    recent = F.slice(before, F.greatest(F.lit(1), F.size(before) - CONTEXT_TURNS + 1), CONTEXT_TURNS)
-    parts = parts.select("conv_id", "part", F.concat(told, recent, own).alias("_turns"), F.size(own).alias("n_turns"))
-    sides = turns.where(F.col("role") != INSTRUCTIONS).select("conv_id", F.col("role").alias("speaker")).distinct()
-    seen = parts.join(sides, "conv_id").withColumn("_view", _rendered(F.col("_turns"), F.col("speaker")))
+    places = stage(_places(turns, part_chars), "dialogue-parts")
+    placed = turns.join(places, ["conv_id", "stretch"], "left").withColumn("part", F.coalesce("part", F.lit(0).cast("long")))
+    openings = _openings(_grouped(turns.join(places, ["conv_id", "stretch"])))
+    parts = _grouped(placed).join(openings, ["conv_id", "part"], "left")
+    speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t["role"]), lambda r: r != INSTRUCTIONS))
+    sides = parts.withColumn("opening", F.coalesce("opening", F.slice("turns", 1, 0))).withColumn("speaker", F.explode(speakers))
+    seen = sides.withColumn("_before", _rendered(F.col("opening"), F.col("speaker")))
     return seen.select(
         "conv_id",
         "part",
         "speaker",
-        "_view.text",
-        "_view.mask",
-        "n_turns",
-        F.size("_view.mask").alias("n_own"),
-    )
+        F.concat("_before", _rendered(F.col("turns"), F.col("speaker"))).alias("text"),
+        _mask(F.col("turns"), F.col("speaker"), F.length("_before")).alias("mask"),
+        F.size("turns").alias("n_turns"),
+    ).withColumn("n_own", F.size("mask"))
