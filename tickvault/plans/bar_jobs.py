@@ -9,17 +9,11 @@ from ..functions import utc
 from ..operators import bars as B
 from ..operators import forecast as FC
 from ..operators.cleaning import dedup_ticks
+from ..schemas import BAR_SCHEMA, EVENT_SCHEMA
 from ..session import new_work_dir
 from ..sources.storage import write_partitioned
 from . import common
 
-BAR_SCHEMA = (
-    "ts_second timestamp, open double, high double, low double, close double, last_bid double, last_ask double, "
-    "mean_spread double, bid_volume double, ask_volume double, tick_count long, symbol string, day date"
-)
-EVENT_SCHEMA = (
-    "ts_second timestamp, prev_close double, close double, move_pips double, direction string, symbol string, day date"
-)
 BAR_COLUMNS = [
     "symbol", "ts_second", "open", "high", "low", "close", "last_bid", "last_ask",
     "mean_spread", "bid_volume", "ask_volume", "tick_count",

@@ -142,3 +142,12 @@ MANIFEST = T.StructType(
 )
 
 REPORT_COLUMNS = ["symbol", "date", "issue", "detail", "severity"]
+
+#: Per-second bars and price events, stored by symbol and day.
+BAR_SCHEMA = (
+    "ts_second timestamp, open double, high double, low double, close double, last_bid double, last_ask double, "
+    "mean_spread double, bid_volume double, ask_volume double, tick_count long, symbol string, day date"
+)
+EVENT_SCHEMA = (
+    "ts_second timestamp, prev_close double, close double, move_pips double, direction string, symbol string, day date"
+)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -16,6 +16,7 @@ from ..operators.cleaning import dedup_ticks, dedup_with_copies
 from ..sources import feed as FD
 from ..sources.dailies import read_dailies
 from ..sources.storage import write_partitioned
+from .state import current, listed_days, replace_days, replaced_days, write_batch, write_version
 
 RAW_DAY_SCHEMA = (
     "seq long, timestamp_utc timestamp, bid double, ask double, bid_volume double, ask_volume double, "
@@ -73,27 +74,16 @@ class _Stop(Exception):
     pass
 
 
-def write_version(df: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write one batch's recomputed rows; a replay of the batch replaces them."""
-    df.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+def _append_daily(spark: SparkSession, batch: DataFrame, state: str, batch_id: int) -> DataFrame:
+    """Append a batch's daily rows to the day-partitioned raw log; return the days it touches."""
+    logged = read_dailies(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+    write_partitioned(logged, f"{state}/raw", ["symbol", "file_date", "batch"], ["seq"])
+    return listed_days(logged.select("symbol", "file_date").distinct(), f"{state}/touched", batch_id)
 
 
-def latest(versions: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the newest batch for every key."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return versions.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch")
-
-
-def _append_daily(batch: DataFrame, raw_dir: str, batch_id: int) -> DataFrame:
-    """Append a batch's daily rows to the day-partitioned raw log; return them."""
-    daily = read_dailies(batch)
-    logged = daily.withColumn("batch", F.lit(batch_id).cast("long"))
-    write_partitioned(logged, raw_dir, ["symbol", "file_date", "batch"], ["seq"])
-    return daily
-
-
-def _raw_days(spark: SparkSession, raw_dir: str, days: DataFrame) -> DataFrame:
-    raw = spark.read.schema(RAW_DAY_SCHEMA).parquet(raw_dir)
+def raw_days(spark: SparkSession, state: str, days: DataFrame) -> DataFrame:
+    """All rows logged so far for ``days``; other days' partitions are not read."""
+    raw = spark.read.schema(RAW_DAY_SCHEMA).parquet(f"{state}/raw")
     return raw.join(days, ["symbol", "file_date"], "left_semi").drop("batch")
 
 
@@ -102,19 +92,17 @@ def _raw_days(spark: SparkSession, raw_dir: str, days: DataFrame) -> DataFrame:
 
 def daily_stats_batch(spark: SparkSession, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        daily = _append_daily(batch, f"{state}/raw", batch_id)
-        touched = daily.select("symbol", "file_date").distinct()
-        rows = _raw_days(spark, f"{state}/raw", touched)
-        stats = A.day_metrics(dedup_with_copies(rows)).select(
+        touched = _append_daily(spark, batch, state, batch_id)
+        stats = A.day_metrics(dedup_with_copies(raw_days(spark, state, touched))).select(
             "symbol", "date", "rows", "min_ts", "max_ts", "dup_ts_count", "dropped_dupes"
         )
-        write_version(stats, f"{state}/stats", batch_id)
+        write_version(stats, f"{state}/stats", batch_id, ["symbol", "date"])
 
     return handle
 
 
 def daily_stats_result(spark: SparkSession, state: str) -> DataFrame:
-    return latest(spark.read.parquet(f"{state}/stats"), ["symbol", "date"])
+    return current(spark, f"{state}/stats", ["symbol", "date"])
 
 
 # Audit ----------------------------------------------------------------------
@@ -124,30 +112,26 @@ def audit_batch(spark: SparkSession, state: str, cfg=DEFAULT_CONFIG):
     entries = R.entries(cfg)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        daily = _append_daily(batch, f"{state}/raw", batch_id)
-        touched = daily.select("symbol", "file_date").distinct()
+        touched = _append_daily(spark, batch, state, batch_id)
+        touched_days = touched.withColumnRenamed("file_date", "date")
         # The filed days of every batch so far, kept as a small table of their own.
-        write_version(touched, f"{state}/filed", batch_id)
-        filed_all = (
-            spark.read.parquet(f"{state}/filed").select("symbol", F.col("file_date").alias("date")).distinct()
-        )
+        filed_all = write_version(touched_days, f"{state}/filed", batch_id, ["symbol", "date"])
         symbols = touched.select("symbol").distinct()
         spans = A.symbol_day_range(filed_all.join(symbols, "symbol", "left_semi"))
         gap_days = spans.join(filed_all, ["symbol", "date"], "left_anti")
-        days = gap_days.unionByName(touched.withColumnRenamed("file_date", "date"))
-        rows = _raw_days(spark, f"{state}/raw", touched)
-        metrics = A.day_metrics(dedup_with_copies(rows), entries, cfg)
+        days = gap_days.unionByName(touched_days)
+        metrics = A.day_metrics(dedup_with_copies(raw_days(spark, state, touched)), entries, cfg)
         first, last = C.filed_bounds(filed_all.withColumnRenamed("date", "file_date"))
         lo, hi = C.widen_range(CALENDAR_START, CALENDAR_END, first, last)
         calendar = C.trading_calendar(spark, lo, hi)
         audited = A.audited_days(metrics, calendar, entries, cfg, days=days)
-        write_version(audited, f"{state}/days", batch_id)
+        write_version(audited, f"{state}/days", batch_id, ["symbol", "date"])
 
     return handle
 
 
 def audit_days_result(spark: SparkSession, state: str) -> DataFrame:
-    return latest(spark.read.parquet(f"{state}/days"), ["symbol", "date"])
+    return current(spark, f"{state}/days", ["symbol", "date"])
 
 
 def audit_report_result(spark: SparkSession, state: str) -> DataFrame:
@@ -159,54 +143,41 @@ def audit_report_result(spark: SparkSession, state: str) -> DataFrame:
 # Per-second bars and events --------------------------------------------------
 
 
-def _append_by_ts_day(batch: DataFrame, raw_dir: str, batch_id: int) -> DataFrame:
-    """Append a batch's daily rows with a timestamp to a log partitioned by UTC day of time."""
+def _bars_of_touched_days(spark: SparkSession, batch: DataFrame, state: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """(bars, days): append a batch's timed rows to a log by UTC day of time; make the bars of its days anew."""
     daily = read_dailies(batch).where(F.col("timestamp_utc").isNotNull())
     logged = daily.withColumn("ts_day", utc.utc_date("timestamp_utc")).withColumn("batch", F.lit(batch_id).cast("long"))
-    write_partitioned(logged, raw_dir, ["symbol", "ts_day", "batch"], ["timestamp_utc", "file_date", "seq"])
-    return logged
-
-
-def _raw_ts_days(spark: SparkSession, raw_dir: str, ts_days: DataFrame) -> DataFrame:
-    raw = spark.read.schema(RAW_TS_SCHEMA).parquet(raw_dir)
-    return raw.join(ts_days, ["symbol", "ts_day"], "left_semi").drop("batch", "ts_day")
+    write_partitioned(logged, f"{state}/raw", ["symbol", "ts_day", "batch"], ["timestamp_utc", "file_date", "seq"])
+    days = listed_days(logged.select("symbol", "ts_day").distinct(), f"{state}/touched", batch_id)
+    raw = spark.read.schema(RAW_TS_SCHEMA).parquet(f"{state}/raw")
+    rows = raw.join(days, ["symbol", "ts_day"], "left_semi").drop("batch", "ts_day")
+    return B.resample_per_second(dedup_ticks(rows)), days.withColumnRenamed("ts_day", "day")
 
 
 def bars_batch(spark: SparkSession, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        logged = _append_by_ts_day(batch, f"{state}/raw", batch_id)
-        seconds = logged.select("symbol", "ts_day", utc.truncate_to_second("timestamp_utc").alias("ts_second")).distinct()
-        rows = _raw_ts_days(spark, f"{state}/raw", seconds.select("symbol", "ts_day").distinct())
-        rows = rows.withColumn("ts_second", utc.truncate_to_second("timestamp_utc")).join(
-            seconds.drop("ts_day"), ["symbol", "ts_second"], "left_semi"
-        )
-        bars = B.resample_per_second(dedup_ticks(rows.drop("ts_second")))
-        write_version(bars, f"{state}/bars", batch_id)
+        bars, days = _bars_of_touched_days(spark, batch, state, batch_id)
+        replace_days(bars.withColumn("day", utc.utc_date("ts_second")), days, f"{state}/bars", batch_id)
 
     return handle
 
 
 def bars_result(spark: SparkSession, state: str) -> DataFrame:
-    return latest(spark.read.parquet(f"{state}/bars"), ["symbol", "ts_second"])
+    return replaced_days(spark, f"{state}/bars", schemas.BAR_SCHEMA)
 
 
 def events_batch(spark: SparkSession, state: str, k_pips: float = 5.0):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        logged = _append_by_ts_day(batch, f"{state}/raw", batch_id)
-        ts_days = logged.select("symbol", "ts_day").distinct()
-        rows = _raw_ts_days(spark, f"{state}/raw", ts_days)
-        events = B.price_events(B.resample_per_second(dedup_ticks(rows)), k_pips)
-        write_version(ts_days.withColumnRenamed("ts_day", "day"), f"{state}/event_days", batch_id)
-        write_version(events.withColumn("day", utc.utc_date("ts_second")), f"{state}/events", batch_id)
+        bars, days = _bars_of_touched_days(spark, batch, state, batch_id)
+        events = B.price_events(bars, k_pips).withColumn("day", utc.utc_date("ts_second"))
+        replace_days(events, days, f"{state}/events", batch_id)
 
     return handle
 
 
 def events_result(spark: SparkSession, state: str) -> DataFrame:
     """Events of each symbol-day from the newest batch that recomputed that day."""
-    newest = spark.read.parquet(f"{state}/event_days").groupBy("symbol", "day").agg(F.max("batch").alias("batch"))
-    events = spark.read.parquet(f"{state}/events")
-    return events.join(newest, ["symbol", "day", "batch"], "left_semi").drop("batch", "day")
+    return replaced_days(spark, f"{state}/events", schemas.EVENT_SCHEMA)
 
 
 # Blob decoding ---------------------------------------------------------------
@@ -215,7 +186,7 @@ def events_result(spark: SparkSession, state: str) -> DataFrame:
 def decode_batch(spark: SparkSession, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = FD.decode_with_outcomes(batch)
-        write_version(decoded, f"{state}/decoded", batch_id)
+        write_batch(decoded, f"{state}/decoded", batch_id)
 
     return handle
 
