@@ -4,7 +4,10 @@ import datetime as dt
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from tickvault.operators import forecast as FC
+from tickvault.plans import bar_jobs
 
 START = dt.datetime(2024, 12, 2, tzinfo=dt.timezone.utc)
 
@@ -49,3 +52,10 @@ def test_minute_candles_fill_gaps_within_a_day_only(spark):
     bars = _bars(spark, [("EURUSD", 5, 1.1), ("EURUSD", 5.5, 1.3), ("EURUSD", 7, 1.2), ("EURUSD", 1445, 1.0)])
     found = [tuple(r)[2:] for r in FC.minute_candles(bars).orderBy("ts_minute").collect()]
     assert found == [(1.1, 1.3, 1.1, 1.3, 2), (1.3, 1.3, 1.3, 1.3, 0), (1.2, 1.2, 1.2, 1.2, 1), (1.0, 1.0, 1.0, 1.0, 1)]
+
+
+def test_never_worse_than_no_change_on_stored_quotes(spark, sf001):
+    error = lambda forecast: F.sum(F.abs(F.col(forecast) - F.col("actual")))
+    found = bar_jobs.price_prediction(spark, sf001).groupBy("symbol").agg(error("predicted").alias("model"), error("last_price").alias("same"))
+    rows = found.collect()
+    assert rows and all(r.model <= r.same for r in rows), rows

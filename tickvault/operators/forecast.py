@@ -1,13 +1,17 @@
 """Next-minute price prediction from resampled quotes.
 
 Prices stand on a gap-free minute grid per symbol and day. Per symbol, a linear
-autoregression predicts the next minute's log return from the last ``lags`` returns.
-The normal equations are sums, so fitting is one aggregate; only the (lags+1)^2 sums
-of a symbol are solved in Python, in a task. Each symbol's last days are held out.
+autoregression predicts the next minute's log return from the last returns. How many
+returns it uses and how far its weights are shrunk is chosen on the later training days;
+a symbol for which no choice beats "the price stays" there gets that forecast.
+The normal equations are sums, so fitting is one aggregate; only the lags^2 sums of a
+symbol are solved in Python, in a task. Each symbol's last days are held out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,6 +23,12 @@ from ..workers import ship_with_job
 ship_with_job(__name__)
 
 MICROS_PER_MINUTE = 60_000_000
+#: Penalties to choose from, as a share of each term's own size, so they suit any price scale.
+PENALTIES = (0.01, 1.0, 8.0)
+#: Training days, the last ones, on which models are compared.
+TRIAL_DAYS = 5
+#: A model must bring the error in the trial below this share of the error of "the price stays".
+WORTHWHILE = 0.99
 
 
 def minute_of(ts: str):
@@ -57,7 +67,8 @@ def minute_candles(bars: DataFrame) -> DataFrame:
 def minute_prices(bars: DataFrame) -> DataFrame:
     """The median close of each minute's bars on the minute grid, carried over minutes without bars.
 
-    The median keeps a stray quote from moving a minute's price; no quote is dropped.
+    The median keeps a stray quote from moving a minute's price. Closes of zero or less
+    have no return and count as missing.
     """
     medians = bars.where(F.col("close") > 0).groupBy(
         "symbol", utc.utc_date("ts_second").alias("day"), minute_of("ts_second").alias("ts_minute")
@@ -80,37 +91,62 @@ def features(prices: DataFrame, lags: int) -> DataFrame:
     return rows.withColumn("target", F.log("next_price") - F.log("price"))
 
 
-def _solve(names: list[str], ridge: float):
-    def run(sums: pd.DataFrame) -> pd.DataFrame:
-        row = sums.iloc[0]
-        xx = np.array([[row[f"xx_{a}_{b}"] for b in names] for a in names], dtype=float)
-        xy = np.array([row[f"xy_{a}"] for a in names], dtype=float)
-        # The penalty is a share of each term's own size, so it suits any price scale.
-        beta = np.linalg.lstsq(xx + ridge * np.diag(np.diag(xx)), xy, rcond=None)[0]
-        return pd.DataFrame({"symbol": [row["symbol"]], **{f"b_{n}": [float(b)] for n, b in zip(names, beta)}})
+def _sums(rows: DataFrame, lags: int) -> DataFrame:
+    """Per symbol, the sums of the normal equations: ``xx`` (row by row) and ``xy``."""
+    r = [F.col(f"r{i}") for i in range(lags)]
+    xx = F.array(*(F.sum(a * b) for a in r for b in r))
+    return rows.groupBy("symbol").agg(xx.alias("xx"), F.array(*(F.sum(a * F.col("target")) for a in r)).alias("xy"))
+
+
+def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Weights of the first ``used`` returns for every row of sums; the others weigh nothing."""
+    for batch in batches:
+        weights = []
+        for row in batch.itertuples():
+            lags, used = len(row.xy), row.used
+            xx = np.reshape(row.xx, (lags, lags))[:used, :used]
+            beta = np.linalg.lstsq(xx + row.penalty * np.diag(np.diag(xx)), row.xy[:used], rcond=None)[0]
+            weights.append(np.pad(beta, (0, lags - used)))
+        yield batch[["symbol", "used", "penalty"]].assign(weights=weights)
+
 
-    return run
+def _models(sums: DataFrame) -> DataFrame:
+    return sums.mapInPandas(_solve, "symbol string, used int, penalty double, weights array<double>")
 
 
-def fit(train: DataFrame, lags: int, ridge: float = 0.01) -> DataFrame:
-    """Per-symbol coefficients from aggregated normal equations."""
-    names = ["one"] + [f"r{i}" for i in range(lags)]
-    col = {n: (F.lit(1.0) if n == "one" else F.col(n)) for n in names}
-    sums = [F.sum(col[a] * col[b]).alias(f"xx_{a}_{b}") for a in names for b in names]
-    sums += [F.sum(col[a] * F.col("target")).alias(f"xy_{a}") for a in names]
-    schema = "symbol string, " + ", ".join(f"b_{n} double" for n in names)
-    return train.groupBy("symbol").agg(*sums).groupBy("symbol").applyInPandas(_solve(names, ridge), schema)
+def _forecast(lags: int):
+    """The next price by the row's ``weights``; without weights, the last price."""
+    change = sum((F.coalesce(F.col("weights")[i], F.lit(0.0)) * F.col(f"r{i}") for i in range(lags)), F.lit(0.0))
+    return F.col("price") * F.exp(change)
+
+
+def fit(train: DataFrame, lags: int) -> DataFrame:
+    """(symbol, weights) for the symbols whose best model is worth using, fitted on all of ``train``."""
+    early, trial = split_days(train, TRIAL_DAYS)
+    choices = F.array(
+        *(
+            F.struct(F.lit(used).alias("used"), F.lit(penalty).alias("penalty"))
+            for used in sorted({1, min(2, lags), lags})
+            for penalty in PENALTIES
+        )
+    )
+    tried = _models(_sums(early, lags).select("*", F.inline(choices)))
+    errors = trial.join(tried, "symbol").groupBy("symbol", "used", "penalty").agg(
+        F.sum(F.abs(_forecast(lags) - F.col("next_price"))).alias("error"),
+        F.sum(F.abs(F.col("price") - F.col("next_price"))).alias("error_if_same"),
+    )
+    worthwhile = errors.where(F.col("error") < F.col("error_if_same") * WORTHWHILE)
+    best = worthwhile.groupBy("symbol").agg(F.min(F.struct("error", "used", "penalty")).alias("best"))
+    return _models(_sums(train, lags).join(best.select("symbol", "best.used", "best.penalty"), "symbol")).select("symbol", "weights")
 
 
-def predict(rows: DataFrame, coefs: DataFrame, lags: int) -> DataFrame:
-    """One row per minute to predict; a symbol without a fitted model gets the no-change forecast."""
-    weight = lambda name: F.coalesce(F.col(f"b_{name}"), F.lit(0.0))
-    change = sum((weight(f"r{i}") * F.col(f"r{i}") for i in range(lags)), weight("one"))
-    return rows.join(coefs, "symbol", "left").select(
+def predict(rows: DataFrame, models: DataFrame, lags: int) -> DataFrame:
+    """One row per minute to predict; a symbol without a model gets the no-change forecast."""
+    return rows.join(models, "symbol", "left").select(
         "symbol",
         F.col("next_minute").alias("ts_minute"),
         F.col("price").alias("last_price"),
-        (F.col("price") * F.exp(change)).alias("predicted"),
+        _forecast(lags).alias("predicted"),
         F.col("next_price").alias("actual"),
     )
 

@@ -63,7 +63,11 @@ def minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_prediction(spark: SparkSession, data_dir: str, lags: int = 5, test_days: int = 5) -> DataFrame:
-    """Predicted and actual price of every held-out minute, from the minutes before it."""
-    rows = FC.features(FC.minute_prices(per_second_bars(spark, data_dir)), lags)
-    train, test = FC.split_days(rows, test_days)
+    """Predicted and actual price of every held-out minute, from the minutes before it.
+
+    The minutes are stored once, as choosing and fitting a model reads them several times.
+    """
+    minutes = new_work_dir(spark, "minutes")
+    FC.features(FC.minute_prices(per_second_bars(spark, data_dir)), lags).write.parquet(minutes)
+    train, test = FC.split_days(spark.read.parquet(minutes), test_days)
     return FC.predict(test, FC.fit(train, lags), lags)
