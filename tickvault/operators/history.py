@@ -16,15 +16,21 @@ from .ordinal import number_rows
 TICK_VALUES = ["timestamp_utc", "bid", "ask", "bid_volume", "ask_volume"]
 
 
-def compact(clean: DataFrame) -> DataFrame:
+def filed_span(clean: DataFrame) -> DataFrame:
+    """``first_day`` and ``last_day``: each symbol's smallest and largest filed day."""
+    return clean.groupBy("symbol").agg(F.min("file_date").alias("first_day"), F.max("file_date").alias("last_day"))
+
+
+def compact(clean: DataFrame, span: DataFrame | None = None) -> DataFrame:
     """Each symbol's clean days end to end: date order, then time order within a day.
 
     ``position`` numbers a symbol's rows from 0; ``first_day`` and ``last_day`` are
-    its smallest and largest filed day.
+    its smallest and largest filed day. ``span`` is ``filed_span(clean)`` where it is
+    already stored: Spark then knows that it is small, and joins without moving ticks.
     """
     order = [F.col("file_date").asc(), F.col("timestamp_utc").asc_nulls_last(), F.col("seq").asc()]
     numbered = number_rows(clean, ["symbol"], order, "position")
-    span = clean.groupBy("symbol").agg(F.min("file_date").alias("first_day"), F.max("file_date").alias("last_day"))
+    span = filed_span(clean) if span is None else span
     return numbered.join(span, "symbol").select("symbol", "position", "file_date", *TICK_VALUES, "first_day", "last_day")
 
 

@@ -89,8 +89,8 @@ def ingest_hours(
     expected = clean.count()
     reconcile("ingest", expected, written.count())
     if compact:
-        combined = write_combined(H.compact(clean.drop("_copies")), f"{run_dir}/combined")
-        reconcile("ingest compaction", expected, combined.count())
+        _, combined = write_combined(H.compact(clean.drop("_copies")), f"{run_dir}/combined")
+        reconcile("ingest compaction", expected, combined)
     return days
 
 

@@ -8,18 +8,18 @@ import datetime as dt
 import logging
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import history as H
 from ..operators import sampling as SMP
 from ..operators.cleaning import dedup_ticks, time_order
 from ..operators.ordinal import number_rows
-from ..session import load, new_work_dir, target_partitions
+from ..session import load, new_work_dir
 from ..sources import combined as CMB
 from ..sources.dailies import read_daily_folder
 from ..sources.dailies import read_dailies_from as dailies_from
-from ..sources.storage import reconcile, write_partitioned
+from ..sources.storage import counted, in_ranges, reconcile, write_partitioned
 from . import common
 
 log = logging.getLogger(__name__)
@@ -91,22 +91,47 @@ def import_day_files(spark: SparkSession, folder: str, days_dir: str) -> DataFra
     return store_positioned(read_daily_folder(spark, folder).withColumnRenamed("seq", "position"), days_dir)
 
 
-def write_combined(combined: DataFrame, out_dir: str) -> DataFrame:
-    """Write one combined dataset per symbol, named by its first and last day."""
+def write_combined(combined: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
+    """Write one combined dataset per symbol, named by its first and last day; return it and its number of rows."""
     spark = combined.sparkSession
     named = combined.withColumn("dataset", H.combined_dataset_name(F.col("symbol"), F.col("first_day"), F.col("last_day")))
-    write_partitioned(named, out_dir, ["dataset"], ["position"])
-    return spark.read.parquet(out_dir).drop("dataset")
+    counter = Observation()
+    write_partitioned(named, out_dir, ["dataset"], ["position"], counter)
+    return spark.read.parquet(out_dir).drop("dataset"), counter.get["rows"]
+
+
+def _compact_dailies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int, int]:
+    """(combined rows, number of clean rows, number of rows written), both counted while writing."""
+    out_dir = new_work_dir(spark, "combined")
+    counter = Observation()
+    counted(dedup_ticks(common.daily_rows(spark, data_dir)), counter).write.parquet(f"{out_dir}/clean")
+    clean = spark.read.parquet(f"{out_dir}/clean")
+    H.filed_span(clean).write.parquet(f"{out_dir}/span")
+    stored, written = write_combined(H.compact(clean, spark.read.parquet(f"{out_dir}/span")), f"{out_dir}/datasets")
+    expected = counter.get["rows"]
+    reconcile("compact", expected, written)
+    return stored.select("symbol", "position", "file_date", *H.TICK_VALUES, "first_day", "last_day"), expected, written
 
 
 def compact_dailies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's clean days joined end to end, in date then time order."""
-    clean = dedup_ticks(common.daily_rows(spark, data_dir))
-    stored = write_combined(H.compact(clean), new_work_dir(spark, "combined"))
-    reconcile("compact", clean.count(), stored.count())
-    return stored.select(
-        "symbol", "position", "file_date", *H.TICK_VALUES, "first_day", "last_day"
-    )
+    return _compact_dailies(spark, data_dir)[0]
+
+
+def _split_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int, int]:
+    """(day partitions, number of history rows with a time, number of rows written)."""
+    history = load(spark, data_dir, "tick_history")
+    total, expected = history.agg(F.count(F.lit(1)), F.count("timestamp_ns")).first()
+    if total > expected:
+        warnings.warn(f"split: {total - expected} rows with a null timestamp rejected", stacklevel=3)
+    accepted, _ = H.split_rows(history)
+    out_dir = new_work_dir(spark, "split")
+    counter = Observation()
+    write_partitioned(accepted, out_dir, ["symbol", "file_date"], ["position"], counter)
+    written = counter.get["rows"]
+    reconcile("split", expected, written)
+    stored = spark.read.schema(DAY_FILE_SCHEMA).parquet(out_dir)
+    return stored.select("symbol", "file_date", "position", *H.TICK_VALUES), expected, written
 
 
 def split_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,17 +139,7 @@ def split_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows with a null timestamp are rejected and counted, not written.
     """
-    history = load(spark, data_dir, "tick_history")
-    accepted, rejected = H.split_rows(history)
-    n_rejected = rejected.count()
-    if n_rejected:
-        warnings.warn(f"split: {n_rejected} rows with a null timestamp rejected", stacklevel=2)
-    out_dir = new_work_dir(spark, "split")
-    write_partitioned(accepted, out_dir, ["symbol", "file_date"], ["position"])
-    stored = spark.read.schema(DAY_FILE_SCHEMA).parquet(out_dir)
-    expected = history.where(F.col("timestamp_ns").isNotNull()).count()
-    reconcile("split", expected, stored.count())
-    return stored.select("symbol", "file_date", "position", *H.TICK_VALUES)
+    return _split_history(spark, data_dir)[0]
 
 
 def _splice_inputs(spark: SparkSession, data_dir: str, gap_day: str, extension_from: str):
@@ -145,6 +160,28 @@ def _splice_piece_counts(history: DataFrame, gap: DataFrame, extension: DataFram
     return {piece: sum(r["count"] for r in counts if r["piece"] == piece) for piece in ["base", "gap", "extension"]}
 
 
+def _splice_history(spark: SparkSession, data_dir: str, gap_day: str, extension_from: str) -> tuple[DataFrame, int, int]:
+    """(spliced rows, number of rows of all pieces, number of rows written)."""
+    history, gap, extension = _splice_inputs(spark, data_dir, gap_day, extension_from)
+    if history.limit(1).count() == 0:
+        raise ValueError("splice: the history has no rows")
+    pieces = _splice_piece_counts(history, gap, extension)
+    log.info("splice: %s", ", ".join(f"{n} {piece} rows" for piece, n in pieces.items()))
+    cutoff_ns = int(dt.datetime.fromisoformat(gap_day).replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000_000
+    out_dir = new_work_dir(spark, "splice")
+    counter = Observation()
+    in_ranges(H.splice(history, gap, extension, cutoff_ns), ["symbol", "position"], counter).write.parquet(out_dir)
+    expected, written = sum(pieces.values()), counter.get["rows"]
+    reconcile("splice", expected, written, fail=False)
+    twice = H.overlap_days(history, gap.unionByName(extension)).groupBy("day").count().orderBy("day").collect()
+    if twice:
+        days = ", ".join(f"{r['day']} ({r['count']} symbols)" for r in twice)
+        warnings.warn(f"splice: both the history and the new days hold {days}", stacklevel=3)
+    stored = spark.read.parquet(out_dir)
+    columns = ["symbol", "position", "piece", "timestamp_ns", "bid", "ask", "bid_volume", "ask_volume"]
+    return stored.select(*columns), expected, written
+
+
 def splice_history(
     spark: SparkSession, data_dir: str, gap_day: str = GAP_DAY, extension_from: str = EXTENSION_FROM
 ) -> DataFrame:
@@ -155,24 +192,7 @@ def splice_history(
     of each piece; warns when the output differs from their sum and names the days
     that are written twice.
     """
-    history, gap, extension = _splice_inputs(spark, data_dir, gap_day, extension_from)
-    if history.limit(1).count() == 0:
-        raise ValueError("splice: the history has no rows")
-    expected = _splice_piece_counts(history, gap, extension)
-    log.info("splice: %s", ", ".join(f"{n} {piece} rows" for piece, n in expected.items()))
-    cutoff_ns = int(dt.datetime.fromisoformat(gap_day).replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000_000
-    spliced = H.splice(history, gap, extension, cutoff_ns)
-    out_dir = new_work_dir(spark, "splice")
-    n = target_partitions(spark)
-    spliced.repartitionByRange(n, "symbol", "position").sortWithinPartitions("symbol", "position").write.parquet(out_dir)
-    stored = spark.read.parquet(out_dir)
-    written = {r["piece"]: r["count"] for r in stored.groupBy("piece").count().collect()}
-    reconcile("splice", sum(expected.values()), sum(written.values()), fail=False)
-    twice = H.overlap_days(history, gap.unionByName(extension)).groupBy("day").count().orderBy("day").collect()
-    if twice:
-        days = ", ".join(f"{r['day']} ({r['count']} symbols)" for r in twice)
-        warnings.warn(f"splice: both the history and the new days hold {days}", stacklevel=2)
-    return stored.select("symbol", "position", "piece", "timestamp_ns", "bid", "ask", "bid_volume", "ask_volume")
+    return _splice_history(spark, data_dir, gap_day, extension_from)[0]
 
 
 def splice_overlap_days(
@@ -189,23 +209,16 @@ def history_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row conservation of compaction, splitting and splicing, one row per check."""
-    clean_n = dedup_ticks(common.daily_rows(spark, data_dir)).count()
-    compact_n = compact_dailies(spark, data_dir).count()
-    history = load(spark, data_dir, "tick_history")
-    split_expected = history.where(F.col("timestamp_ns").isNotNull()).count()
-    split_n = split_history(spark, data_dir).count()
-    h, gap, ext = _splice_inputs(spark, data_dir, GAP_DAY, EXTENSION_FROM)
-    splice_expected = sum(_splice_piece_counts(h, gap, ext).values())
-    splice_n = splice_history(spark, data_dir).count()
-    rows = [
-        ("compact", clean_n, compact_n),
-        ("split", split_expected, split_n),
-        ("splice", splice_expected, splice_n),
-    ]
-    reconcile("compact", clean_n, compact_n)
-    reconcile("split", split_expected, split_n)
-    reconcile("splice", splice_expected, splice_n, fail=False)
+    """Row conservation of compaction, splitting and splicing, one row per check.
+
+    Each job counts its rows while it writes them, and fails (splicing warns) on a mismatch.
+    """
+    jobs = {
+        "compact": _compact_dailies(spark, data_dir),
+        "split": _split_history(spark, data_dir),
+        "splice": _splice_history(spark, data_dir, GAP_DAY, EXTENSION_FROM),
+    }
+    rows = [(name, expected, written) for name, (_, expected, written) in jobs.items()]
     return spark.createDataFrame(rows, "check string, expected long, actual long").withColumn(
         "matched", F.col("expected") == F.col("actual")
     )

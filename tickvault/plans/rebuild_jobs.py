@@ -38,9 +38,9 @@ def rebuild(spark: SparkSession, daily: DataFrame, out_dir: str, write_ticks: bo
     manifest = A.manifest(days)
     report = M.dedup_report(A.report(days))
     if write_ticks:
-        stored = write_combined(H.compact(dedup_ticks(daily)), f"{out_dir}/combined")
+        _, written = write_combined(H.compact(dedup_ticks(daily)), f"{out_dir}/combined")
         expected = manifest.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-        reconcile("rebuild", int(expected), stored.count())
+        reconcile("rebuild", int(expected), written)
     AT.write_csv(AT.manifest_text(manifest), f"{out_dir}/manifest.csv")
     AT.write_csv(AT.report_text(report), f"{out_dir}/validation_report.csv")
     return manifest

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import target_partitions
 
@@ -27,8 +28,27 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+def in_ranges(df: DataFrame, keys: list[str], counter: Observation | None = None) -> DataFrame:
+    """``df`` split into sorted ranges of ``keys`` for writing.
+
+    ``counter`` counts the rows behind the exchange: the exchange reads its input twice to
+    find the ranges, and only the writing tasks see each row once.
+    """
+    ranges = df.repartitionByRange(target_partitions(df.sparkSession), *keys)
+    return counted(ranges, counter).sortWithinPartitions(*keys)
+
+
+def counted(df: DataFrame, counter: Observation | None) -> DataFrame:
+    """``df`` whose rows ``counter`` counts, as ``rows``, while they are written."""
+    return df.observe(counter, F.count(F.lit(1)).alias("rows")) if counter else df
+
+
 def write_partitioned(
-    df: DataFrame, path: str, partition_cols: list[str], order_cols: list[str] | None = None
+    df: DataFrame,
+    path: str,
+    partition_cols: list[str],
+    order_cols: list[str] | None = None,
+    counter: Observation | None = None,
 ) -> None:
     """Write ``df`` under ``path``, replacing only the partitions it holds rows for.
 
@@ -36,13 +56,11 @@ def write_partitioned(
     columns, order columns): each task writes a contiguous run of partitions, so
     a partition gets a few files rather than one per task, and a hot partition is
     still split over several tasks because the order columns break its range.
-    Timestamps are stored as TIMESTAMP_MICROS, the precision of the data.
+    Timestamps are stored as TIMESTAMP_MICROS, the precision of the data. ``counter``
+    counts the rows written.
     """
     spark = df.sparkSession
-    if order_cols:
-        keys = [*partition_cols, *order_cols]
-        n = target_partitions(spark)
-        df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    df = in_ranges(df, [*partition_cols, *order_cols], counter) if order_cols else counted(df, counter)
     with session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
         (
             df.write.mode("overwrite")
