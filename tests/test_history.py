@@ -6,7 +6,8 @@ import pytest
 
 from tickvault import schemas
 from tickvault.operators.cleaning import dedup_ticks, sort_ticks
-from tickvault.plans import common, history_jobs
+from tickvault.plans import common, feed_jobs, history_jobs
+from tickvault.session import load
 from tickvault.sources.dailies import read_dailies_from
 
 from .conftest import rows_of
@@ -105,3 +106,9 @@ def test_sorted_ticks_have_untimed_rows_last(spark, tables):
         ("EURUSD", 1, 1, 1.4),
         ("GBPUSD", 0, 1, 2.0),
     ]
+
+
+def test_ingest_also_compacts(spark, data_root, tmp_path):
+    blobs, manifest, report = (load(spark, f"{data_root}/sf0.001", t) for t in ("hour_blobs", "prior_manifest", "prior_report"))
+    feed_jobs.ingest(spark, blobs, manifest, report, str(tmp_path), compact=True)
+    assert history_jobs.read_days(spark, str(tmp_path / "days")).count() > 0
