@@ -32,16 +32,21 @@ def number_rows(
     order: list[Column],
     out_col: str = "position",
     num_partitions: int | None = None,
+    ranged: bool = False,
 ) -> DataFrame:
     """``df`` plus ``out_col``: the 0-based rank of each row in its group by ``order``.
 
     ``order`` must make rows unique within a group, up to equal rows, so the numbering
-    is deterministic. Null group values form a group like others.
+    is deterministic. Null group values form a group like others. ``ranged`` says that
+    the partitions of ``df`` already are ranges of the group and the order, in that order.
+
+    The result is read from files that each hold one such range, so it can be written by
+    group without another shuffle.
     """
     spark = df.sparkSession
     sort_keys = [F.col(c) for c in group_cols] + list(order)
-    ranged = df.repartitionByRange(num_partitions or target_partitions(spark), *sort_keys)
-    numbered = ranged.sortWithinPartitions(*sort_keys).withColumn("_id", F.monotonically_increasing_id())
+    in_ranges = df if ranged else df.repartitionByRange(num_partitions or target_partitions(spark), *sort_keys)
+    numbered = in_ranges.sortWithinPartitions(*sort_keys).withColumn("_id", F.monotonically_increasing_id())
     staged = new_work_dir(spark, "numbering")
     numbered.write.parquet(f"{staged}/rows")
     rows = spark.read.schema(numbered.schema).parquet(f"{staged}/rows")
