@@ -47,6 +47,7 @@ def _tick_shuffles(plans: list[str]) -> int:
 
 
 SHUFFLES = {
+    history_jobs.reconcile_row_counts: 3,
 }
 
 

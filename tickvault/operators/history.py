@@ -21,17 +21,17 @@ def filed_span(clean: DataFrame) -> DataFrame:
     return clean.groupBy("symbol").agg(F.min("file_date").alias("first_day"), F.max("file_date").alias("last_day"))
 
 
-def compact(clean: DataFrame, span: DataFrame | None = None) -> DataFrame:
+def compact(clean: DataFrame, ranged: bool = False) -> DataFrame:
     """Each symbol's clean days end to end: date order, then time order within a day.
 
     ``position`` numbers a symbol's rows from 0; ``first_day`` and ``last_day`` are
-    its smallest and largest filed day. ``span`` is ``filed_span(clean)`` where it is
-    already stored: Spark then knows that it is small, and joins without moving ticks.
+    its smallest and largest filed day: one row per symbol, joined without moving ticks.
+    ``ranged`` says that ``clean`` comes from ``dedup_in_order``.
     """
     order = [F.col("file_date").asc(), F.col("timestamp_utc").asc_nulls_last(), F.col("seq").asc()]
-    numbered = number_rows(clean, ["symbol"], order, "position")
-    span = filed_span(clean) if span is None else span
-    return numbered.join(span, "symbol").select("symbol", "position", "file_date", *TICK_VALUES, "first_day", "last_day")
+    numbered = number_rows(clean, ["symbol"], order, "position", ranged=ranged)
+    spanned = numbered.join(F.broadcast(filed_span(numbered)), "symbol")
+    return spanned.select("symbol", "position", "file_date", *TICK_VALUES, "first_day", "last_day")
 
 
 def combined_dataset_name(symbol: F.Column, first_day: F.Column, last_day: F.Column) -> F.Column:

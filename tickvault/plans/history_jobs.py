@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import history as H
 from ..operators import sampling as SMP
-from ..operators.cleaning import dedup_ticks, time_order
+from ..operators.cleaning import dedup_in_order, dedup_ticks, time_order
 from ..operators.ordinal import number_rows
 from ..session import load, new_work_dir
 from ..sources import combined as CMB
@@ -58,28 +58,37 @@ def read_days(spark: SparkSession, days_dir: str) -> DataFrame:
     return stored.where(F.col("position").isNotNull()).select("symbol", "file_date", "position", *H.TICK_VALUES)
 
 
-def store_positioned(rows: DataFrame, days_dir: str, emptied: DataFrame | None = None) -> DataFrame:
+def store_positioned(
+    rows: DataFrame, days_dir: str, emptied: DataFrame | None = None, ranged: bool = False
+) -> DataFrame:
     """Write rows that have a ``position``, replacing only the days they belong to; return the store.
 
     ``emptied`` (symbol, file_date) names days that have no ticks any more. Each keeps one
     row without a position, which readers leave out, since a write replaces a day only by rows.
+    ``ranged`` says that the rows come from ``number_rows``.
     """
     rows = rows.select("symbol", "file_date", F.col("position").cast("long").alias("position"), *H.TICK_VALUES)
     if emptied is not None:
         rows = rows.unionByName(emptied.select("symbol", "file_date"), allowMissingColumns=True)
-    write_partitioned(rows, days_dir, ["symbol", "file_date"], ["position"])
+    write_partitioned(rows, days_dir, ["symbol", "file_date"], ["position"], ranged=ranged)
     return read_days(rows.sparkSession, days_dir)
 
 
-def store_days(clean: DataFrame, days_dir: str, emptied: DataFrame | None = None) -> DataFrame:
-    """Write clean rows in time order as one partition per symbol and filed day; return the store."""
-    return store_positioned(number_rows(clean, ["symbol", "file_date"], time_order(), "position"), days_dir, emptied)
+def store_days(
+    clean: DataFrame, days_dir: str, emptied: DataFrame | None = None, ranged: bool = False
+) -> DataFrame:
+    """Write clean rows in time order as one partition per symbol and filed day; return the store.
+
+    ``ranged`` says that ``clean`` comes from ``dedup_in_order``.
+    """
+    numbered = number_rows(clean, ["symbol", "file_date"], time_order(), "position", ranged=ranged)
+    return store_positioned(numbered, days_dir, emptied, ranged=True)
 
 
 def write_dailies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean days stored as day partitions, replacing only the days written."""
-    clean = dedup_ticks(common.daily_rows(spark, data_dir))
-    return store_days(clean, new_work_dir(spark, "dailies"))
+    clean = dedup_in_order(common.daily_rows(spark, data_dir))
+    return store_days(clean, new_work_dir(spark, "dailies"), ranged=True)
 
 
 def import_day_files(spark: SparkSession, folder: str, days_dir: str) -> DataFrame:
@@ -92,11 +101,11 @@ def import_day_files(spark: SparkSession, folder: str, days_dir: str) -> DataFra
 
 
 def write_combined(combined: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
-    """Write one combined dataset per symbol, named by its first and last day; return it and its number of rows."""
+    """Write ``compact`` rows as one dataset per symbol, named by its first and last day; return it and its number of rows."""
     spark = combined.sparkSession
     named = combined.withColumn("dataset", H.combined_dataset_name(F.col("symbol"), F.col("first_day"), F.col("last_day")))
     counter = Observation()
-    write_partitioned(named, out_dir, ["dataset"], ["position"], counter)
+    write_partitioned(named, out_dir, ["dataset"], ["position"], counter, ranged=True)
     return spark.read.parquet(out_dir).drop("dataset"), counter.get["rows"]
 
 
@@ -104,10 +113,8 @@ def _compact_dailies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int
     """(combined rows, number of clean rows, number of rows written), both counted while writing."""
     out_dir = new_work_dir(spark, "combined")
     counter = Observation()
-    counted(dedup_ticks(common.daily_rows(spark, data_dir)), counter).write.parquet(f"{out_dir}/clean")
-    clean = spark.read.parquet(f"{out_dir}/clean")
-    H.filed_span(clean).write.parquet(f"{out_dir}/span")
-    stored, written = write_combined(H.compact(clean, spark.read.parquet(f"{out_dir}/span")), f"{out_dir}/datasets")
+    clean = counted(dedup_in_order(common.daily_rows(spark, data_dir)), counter)
+    stored, written = write_combined(H.compact(clean, ranged=True), f"{out_dir}/datasets")
     expected = counter.get["rows"]
     reconcile("compact", expected, written)
     return stored.select("symbol", "position", "file_date", *H.TICK_VALUES, "first_day", "last_day"), expected, written
@@ -127,7 +134,7 @@ def _split_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int,
     accepted, _ = H.split_rows(history)
     out_dir = new_work_dir(spark, "split")
     counter = Observation()
-    write_partitioned(accepted, out_dir, ["symbol", "file_date"], ["position"], counter)
+    write_partitioned(accepted, out_dir, ["symbol", "file_date"], ["position"], counter, ranged=True)
     written = counter.get["rows"]
     reconcile("split", expected, written)
     stored = spark.read.schema(DAY_FILE_SCHEMA).parquet(out_dir)
@@ -170,7 +177,8 @@ def _splice_history(spark: SparkSession, data_dir: str, gap_day: str, extension_
     cutoff_ns = int(dt.datetime.fromisoformat(gap_day).replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000_000
     out_dir = new_work_dir(spark, "splice")
     counter = Observation()
-    in_ranges(H.splice(history, gap, extension, cutoff_ns), ["symbol", "position"], counter).write.parquet(out_dir)
+    spliced = H.splice(history, gap, extension, cutoff_ns)
+    in_ranges(spliced, ["symbol", "position"], counter, ranged=True).write.parquet(out_dir)
     expected, written = sum(pieces.values()), counter.get["rows"]
     reconcile("splice", expected, written, fail=False)
     twice = H.overlap_days(history, gap.unionByName(extension)).groupBy("day").count().orderBy("day").collect()

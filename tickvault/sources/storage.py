@@ -28,13 +28,14 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
-def in_ranges(df: DataFrame, keys: list[str], counter: Observation | None = None) -> DataFrame:
+def in_ranges(df: DataFrame, keys: list[str], counter: Observation | None = None, ranged: bool = False) -> DataFrame:
     """``df`` split into sorted ranges of ``keys`` for writing.
 
     ``counter`` counts the rows behind the exchange: the exchange reads its input twice to
-    find the ranges, and only the writing tasks see each row once.
+    find the ranges, and only the writing tasks see each row once. ``ranged`` says that the
+    rows already lie in ranges, as numbered rows do, and only need sorting.
     """
-    ranges = df.repartitionByRange(target_partitions(df.sparkSession), *keys)
+    ranges = df if ranged else df.repartitionByRange(target_partitions(df.sparkSession), *keys)
     return counted(ranges, counter).sortWithinPartitions(*keys)
 
 
@@ -49,6 +50,7 @@ def write_partitioned(
     partition_cols: list[str],
     order_cols: list[str] | None = None,
     counter: Observation | None = None,
+    ranged: bool = False,
 ) -> None:
     """Write ``df`` under ``path``, replacing only the partitions it holds rows for.
 
@@ -56,11 +58,11 @@ def write_partitioned(
     columns, order columns): each task writes a contiguous run of partitions, so
     a partition gets a few files rather than one per task, and a hot partition is
     still split over several tasks because the order columns break its range.
-    Timestamps are stored as TIMESTAMP_MICROS, the precision of the data. ``counter``
-    counts the rows written.
+    Rows that already lie in such ranges (``ranged``) are not moved again. Timestamps are
+    stored as TIMESTAMP_MICROS, the precision of the data. ``counter`` counts the rows written.
     """
     spark = df.sparkSession
-    df = in_ranges(df, [*partition_cols, *order_cols], counter) if order_cols else counted(df, counter)
+    df = in_ranges(df, [*partition_cols, *order_cols], counter, ranged) if order_cols else counted(df, counter)
     with session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
         (
             df.write.mode("overwrite")
