@@ -48,6 +48,7 @@ def _tick_shuffles(plans: list[str]) -> int:
 
 SHUFFLES = {
     history_jobs.reconcile_row_counts: 3,
+    rebuild_jobs.rebuild_audit: 2,
 }
 
 

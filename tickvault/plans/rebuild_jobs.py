@@ -12,7 +12,7 @@ from ..functions import text as TX
 from ..operators import audit as A
 from ..operators import history as H
 from ..operators import merge as M
-from ..operators.cleaning import dedup_ticks
+from ..operators.cleaning import dedup_in_order, dedup_ticks
 from ..session import load, new_work_dir
 from ..sources import audit_text as AT
 from ..sources.storage import reconcile
@@ -38,7 +38,7 @@ def rebuild(spark: SparkSession, daily: DataFrame, out_dir: str, write_ticks: bo
     manifest = A.manifest(days)
     report = M.dedup_report(A.report(days))
     if write_ticks:
-        _, written = write_combined(H.compact(dedup_ticks(daily)), f"{out_dir}/combined")
+        _, written = write_combined(H.compact(dedup_in_order(daily), ranged=True), f"{out_dir}/combined")
         expected = manifest.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
         reconcile("rebuild", int(expected), written)
     AT.write_csv(AT.manifest_text(manifest), f"{out_dir}/manifest.csv")
