@@ -1,8 +1,9 @@
 """Per-second bars, price-move events and spread quantiles.
 
 Bars are one ``groupBy(symbol, second)`` aggregate: ``min_by``/``max_by`` over
-the tick order pick the open and close and combine map-side, so a second that
-holds very many ticks (a clock cut to the hour) is still split across tasks.
+the tick order pick the open and close. ``bars_of_daily`` deals the ticks out once, in
+ranges of symbol and second, to drop copies, make the bars and write them. A second goes
+to one task, which is at most an hour of one symbol where a clock was cut to the hour.
 Events compare bars within one symbol-day, at most 86,400 bars per window.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ..config import PIP
 from ..functions import utc
 from ..functions.floats import is_finite
+from .cleaning import dedup_with_copies
 
 EVENT_SLACK = 1e-9
 
@@ -37,9 +39,10 @@ def _arrival_key() -> Column:
 def resample_per_second(clean: DataFrame) -> DataFrame:
     """One bar per (symbol, second) with ticks; ticks without time or finite prices left out."""
     usable = clean.where(F.col("timestamp_utc").isNotNull() & is_finite("bid") & is_finite("ask"))
+    second = F.col("ts_second") if "ts_second" in clean.columns else utc.truncate_to_second("timestamp_utc")
     order = _arrival_key()
     mid = (F.col("bid") + F.col("ask")) / 2
-    bars = usable.groupBy("symbol", utc.truncate_to_second("timestamp_utc").alias("ts_second")).agg(
+    bars = usable.groupBy("symbol", second.alias("ts_second")).agg(
         F.min_by(mid, order).alias("open"),
         F.max(mid).alias("high"),
         F.min(mid).alias("low"),
@@ -54,6 +57,13 @@ def resample_per_second(clean: DataFrame) -> DataFrame:
     return bars
 
 
+def bars_of_daily(daily: DataFrame) -> DataFrame:
+    """The bars of daily rows without their copies, in ranges of symbol and second."""
+    timed = daily.where(F.col("timestamp_utc").isNotNull())
+    timed = timed.withColumn("ts_second", utc.truncate_to_second("timestamp_utc"))
+    return resample_per_second(dedup_with_copies(timed, [F.col("symbol"), F.col("ts_second")], keep=["ts_second"]))
+
+
 def price_events(bars: DataFrame, k_pips: float = 5.0) -> DataFrame:
     """Bars whose close moved at least ``k_pips`` from the day's previous bar."""
     day = utc.utc_date("ts_second")

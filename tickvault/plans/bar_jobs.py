@@ -21,18 +21,22 @@ BAR_COLUMNS = [
 
 
 def per_second_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.resample_per_second(dedup_ticks(common.daily_rows(spark, data_dir)))
+    return B.bars_of_daily(common.daily_rows(spark, data_dir))
 
 
-def store_by_day(df: DataFrame, out_dir: str, schema: str) -> DataFrame:
-    """Write rows partitioned by symbol and UTC day of ``ts_second``; read them back."""
-    write_partitioned(df.withColumn("day", utc.utc_date("ts_second")), out_dir, ["symbol", "day"], ["ts_second"])
+def store_by_day(df: DataFrame, out_dir: str, schema: str, ranged: bool = False) -> DataFrame:
+    """Write rows partitioned by symbol and UTC day of ``ts_second``; read them back.
+
+    ``ranged`` says that the rows lie in ranges of symbol and second, as fresh bars do.
+    """
+    dated = df.withColumn("day", utc.utc_date("ts_second"))
+    write_partitioned(dated, out_dir, ["symbol", "day"], ["ts_second"], ranged=ranged)
     return df.sparkSession.read.schema(schema).parquet(out_dir).drop("day")
 
 
 def resample_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second bars of the clean ticks, stored by symbol and day."""
-    stored = store_by_day(per_second_bars(spark, data_dir), new_work_dir(spark, "bars"), BAR_SCHEMA)
+    stored = store_by_day(per_second_bars(spark, data_dir), new_work_dir(spark, "bars"), BAR_SCHEMA, ranged=True)
     return stored.select(*BAR_COLUMNS)
 
 
