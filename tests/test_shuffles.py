@@ -49,6 +49,7 @@ def _tick_shuffles(plans: list[str]) -> int:
 SHUFFLES = {
     history_jobs.reconcile_row_counts: 3,
     rebuild_jobs.rebuild_audit: 2,
+    stream_jobs.stream_per_second_bars: 2,
     bar_jobs.resample_per_second: 1,
 }
 

@@ -12,7 +12,7 @@ from ..operators import audit as A
 from ..operators import bars as B
 from ..operators import calendar as C
 from ..operators import rules as R
-from ..operators.cleaning import dedup_ticks, dedup_with_copies
+from ..operators.cleaning import dedup_with_copies
 from ..sources import feed as FD
 from ..sources.dailies import read_dailies
 from ..sources.storage import write_partitioned
@@ -151,13 +151,13 @@ def _bars_of_touched_days(spark: SparkSession, batch: DataFrame, state: str, bat
     days = listed_days(logged.select("symbol", "ts_day").distinct(), f"{state}/touched", batch_id)
     raw = spark.read.schema(RAW_TS_SCHEMA).parquet(f"{state}/raw")
     rows = raw.join(days, ["symbol", "ts_day"], "left_semi").drop("batch", "ts_day")
-    return B.resample_per_second(dedup_ticks(rows)), days.withColumnRenamed("ts_day", "day")
+    return B.bars_of_daily(rows), days.withColumnRenamed("ts_day", "day")
 
 
 def bars_batch(spark: SparkSession, state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         bars, days = _bars_of_touched_days(spark, batch, state, batch_id)
-        replace_days(bars.withColumn("day", utc.utc_date("ts_second")), days, f"{state}/bars", batch_id)
+        replace_days(bars.withColumn("day", utc.utc_date("ts_second")), days, f"{state}/bars", batch_id, ranged=True)
 
     return handle
 

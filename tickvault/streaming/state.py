@@ -72,10 +72,14 @@ def listed_days(days: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
     return stored.where(F.col("batch") == batch_id).drop("batch")
 
 
-def replace_days(rows: DataFrame, days: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Make ``rows`` (with ``symbol``, ``day``, ``ts_second``) all there is for ``days`` (``symbol``, ``day``)."""
+def replace_days(rows: DataFrame, days: DataFrame, out_dir: str, batch_id: int, ranged: bool = False) -> None:
+    """Make ``rows`` (with ``symbol``, ``day``, ``ts_second``) all there is for ``days`` (``symbol``, ``day``).
+
+    ``ranged`` says that the rows lie in ranges of symbol and second, as fresh bars do.
+    """
     version = F.lit(batch_id).cast("long")
-    write_partitioned(rows.withColumn("version", version), f"{out_dir}/rows", ["symbol", "day", "version"], ["ts_second"])
+    versioned = rows.withColumn("version", version)
+    write_partitioned(versioned, f"{out_dir}/rows", ["symbol", "day", "version"], ["ts_second"], ranged=ranged)
     write_version(days.withColumn("version", version), f"{out_dir}/days", batch_id, ["symbol", "day"])
 
 
