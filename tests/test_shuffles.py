@@ -61,6 +61,7 @@ def test_ticks_are_shuffled_once_per_order(spark, tables, monkeypatch, job):
 
 GROUPED = [
     audit_jobs.dedup_ticks,
+    audit_jobs.sort_ticks,
 ]
 
 

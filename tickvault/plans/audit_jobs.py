@@ -83,10 +83,10 @@ def dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..operators.cleaning import dedup_ticks as dedup
+    from ..operators.cleaning import dedup_in_order
     from ..operators.cleaning import sort_ticks as order
 
-    return order(dedup(common.daily_rows(spark, data_dir)))
+    return order(dedup_in_order(common.daily_rows(spark, data_dir)), ranged=True)
 
 
 def tick_spread(spark: SparkSession, data_dir: str) -> DataFrame:
