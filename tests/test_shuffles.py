@@ -60,6 +60,7 @@ def test_ticks_are_shuffled_once_per_order(spark, tables, monkeypatch, job):
 
 
 GROUPED = [
+    history_jobs.compact_dailies,
     audit_jobs.dedup_ticks,
     audit_jobs.sort_ticks,
 ]
