@@ -63,6 +63,7 @@ GROUPED = [
     history_jobs.compact_dailies,
     audit_jobs.dedup_ticks,
     audit_jobs.sort_ticks,
+    history_jobs.write_dailies,
 ]
 
 
