@@ -64,6 +64,7 @@ GROUPED = [
     audit_jobs.dedup_ticks,
     audit_jobs.sort_ticks,
     history_jobs.write_dailies,
+    rebuild_jobs.verify_combined,
 ]
 
 
