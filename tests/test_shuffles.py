@@ -74,3 +74,23 @@ def test_copies_are_not_grouped_where_files_are_read(spark, tables, monkeypatch,
     plans = _plans(monkeypatch, job, spark, tables)
     grouped = [p.rsplit("HashAggregate", 1)[1] for p in plans if "_groupingexpression" in p]
     assert grouped and all("Exchange" in below for below in grouped)
+
+
+NUMBERED = [history_jobs.compact_dailies, history_jobs.splice_history]
+
+
+@pytest.mark.parametrize("job", NUMBERED, ids=lambda job: job.__name__)
+def test_numbered_rows_are_written_range_by_range(spark, tables, monkeypatch, job):
+    found, write = [], DataFrameWriter.parquet
+
+    def noted(self, *args, **options):
+        ranges = [name for name in self._df.inputFiles() if "/numbering-" in name and "/rows/" in name]
+        if "position" in self._df.columns:
+            found.append((len(ranges), self._df.rdd.getNumPartitions()))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        job(spark, tables)
+    assert found and all(ranges == tasks > 4 for ranges, tasks in found)

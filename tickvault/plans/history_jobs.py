@@ -19,7 +19,7 @@ from ..session import load, new_work_dir
 from ..sources import combined as CMB
 from ..sources.dailies import read_daily_folder
 from ..sources.dailies import read_dailies_from as dailies_from
-from ..sources.storage import counted, in_ranges, reconcile, write_partitioned
+from ..sources.storage import counted, in_ranges, one_range_per_task, reconcile, write_partitioned
 from . import common
 
 log = logging.getLogger(__name__)
@@ -105,7 +105,7 @@ def write_combined(combined: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
     spark = combined.sparkSession
     named = combined.withColumn("dataset", H.combined_dataset_name(F.col("symbol"), F.col("first_day"), F.col("last_day")))
     counter = Observation()
-    write_partitioned(named, out_dir, ["dataset"], ["position"], counter, ranged=True)
+    write_partitioned(named, out_dir, ["dataset"], ["position"], counter, numbered=True)
     return spark.read.parquet(out_dir).drop("dataset"), counter.get["rows"]
 
 
@@ -134,7 +134,7 @@ def _split_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int,
     accepted, _ = H.split_rows(history)
     out_dir = new_work_dir(spark, "split")
     counter = Observation()
-    write_partitioned(accepted, out_dir, ["symbol", "file_date"], ["position"], counter, ranged=True)
+    write_partitioned(accepted, out_dir, ["symbol", "file_date"], ["position"], counter, numbered=True)
     written = counter.get["rows"]
     reconcile("split", expected, written)
     stored = spark.read.schema(DAY_FILE_SCHEMA).parquet(out_dir)
@@ -178,7 +178,8 @@ def _splice_history(spark: SparkSession, data_dir: str, gap_day: str, extension_
     out_dir = new_work_dir(spark, "splice")
     counter = Observation()
     spliced = H.splice(history, gap, extension, cutoff_ns)
-    in_ranges(spliced, ["symbol", "position"], counter, ranged=True).write.parquet(out_dir)
+    with one_range_per_task(spark):
+        in_ranges(spliced, ["symbol", "position"], counter, ranged=True).write.parquet(out_dir)
     expected, written = sum(pieces.values()), counter.get["rows"]
     reconcile("splice", expected, written, fail=False)
     twice = H.overlap_days(history, gap.unionByName(extension)).groupBy("day").count().orderBy("day").collect()

@@ -7,7 +7,7 @@ every other stored day untouched.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,16 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+def one_range_per_task(spark: SparkSession):
+    """While this lasts, each task reads one file of numbered rows, which holds one range.
+
+    Otherwise Spark packs files together, more of them the larger the table is, and a task
+    sorts all their rows at once. A file whose opening counts as a full task stays alone.
+    """
+    full = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return session_setting(spark, "spark.sql.files.openCostInBytes", full)
+
+
 def in_ranges(df: DataFrame, keys: list[str], counter: Observation | None = None, ranged: bool = False) -> DataFrame:
     """``df`` split into sorted ranges of ``keys`` for writing.
 
@@ -51,6 +61,7 @@ def write_partitioned(
     order_cols: list[str] | None = None,
     counter: Observation | None = None,
     ranged: bool = False,
+    numbered: bool = False,
 ) -> None:
     """Write ``df`` under ``path``, replacing only the partitions it holds rows for.
 
@@ -58,12 +69,14 @@ def write_partitioned(
     columns, order columns): each task writes a contiguous run of partitions, so
     a partition gets a few files rather than one per task, and a hot partition is
     still split over several tasks because the order columns break its range.
-    Rows that already lie in such ranges (``ranged``) are not moved again. Timestamps are
+    Rows that already lie in such ranges (``ranged``) are not moved again, nor are those of
+    ``number_rows`` (``numbered``), which are written range by range. Timestamps are
     stored as TIMESTAMP_MICROS, the precision of the data. ``counter`` counts the rows written.
     """
     spark = df.sparkSession
-    df = in_ranges(df, [*partition_cols, *order_cols], counter, ranged) if order_cols else counted(df, counter)
-    with session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+    df = in_ranges(df, [*partition_cols, *order_cols], counter, ranged or numbered) if order_cols else counted(df, counter)
+    reading = one_range_per_task(spark) if numbered else nullcontext()
+    with reading, session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
