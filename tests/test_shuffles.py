@@ -76,7 +76,7 @@ def test_copies_are_not_grouped_where_files_are_read(spark, tables, monkeypatch,
     assert grouped and all("Exchange" in below for below in grouped)
 
 
-NUMBERED = [history_jobs.compact_dailies, history_jobs.splice_history]
+NUMBERED = [history_jobs.compact_dailies, history_jobs.splice_history, history_jobs.write_dailies]
 
 
 @pytest.mark.parametrize("job", NUMBERED, ids=lambda job: job.__name__)

@@ -59,18 +59,18 @@ def read_days(spark: SparkSession, days_dir: str) -> DataFrame:
 
 
 def store_positioned(
-    rows: DataFrame, days_dir: str, emptied: DataFrame | None = None, ranged: bool = False
+    rows: DataFrame, days_dir: str, emptied: DataFrame | None = None, numbered: bool = False
 ) -> DataFrame:
     """Write rows that have a ``position``, replacing only the days they belong to; return the store.
 
     ``emptied`` (symbol, file_date) names days that have no ticks any more. Each keeps one
     row without a position, which readers leave out, since a write replaces a day only by rows.
-    ``ranged`` says that the rows come from ``number_rows``.
+    ``numbered`` says that the rows come from ``number_rows``.
     """
     rows = rows.select("symbol", "file_date", F.col("position").cast("long").alias("position"), *H.TICK_VALUES)
     if emptied is not None:
         rows = rows.unionByName(emptied.select("symbol", "file_date"), allowMissingColumns=True)
-    write_partitioned(rows, days_dir, ["symbol", "file_date"], ["position"], ranged=ranged)
+    write_partitioned(rows, days_dir, ["symbol", "file_date"], ["position"], numbered=numbered)
     return read_days(rows.sparkSession, days_dir)
 
 
@@ -82,7 +82,7 @@ def store_days(
     ``ranged`` says that ``clean`` comes from ``dedup_in_order``.
     """
     numbered = number_rows(clean, ["symbol", "file_date"], time_order(), "position", ranged=ranged)
-    return store_positioned(numbered, days_dir, emptied, ranged=True)
+    return store_positioned(numbered, days_dir, emptied, numbered=True)
 
 
 def write_dailies(spark: SparkSession, data_dir: str) -> DataFrame:
